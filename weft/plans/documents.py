@@ -297,3 +297,15 @@ def run_validate_people_documents(spark: SparkSession, folder: str,
     out = out or RunFolder(spark, "validate_people_documents")
     write_table(docs_ops.load_people(raw), out.path("people"))
     return write_table(docs_ops.validate_documents(raw), out.path("problems"))
+
+
+def upsert_into(folder: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the versioned collection at ``folder`` by id.
+
+    The merged collection is committed as a new snapshot; an interrupted
+    merge leaves the previous snapshot current, and rerunning it commits the
+    same collection.
+    """
+    from weft.sources.snapshots import commit_snapshot, read_current
+    spark = batch.sparkSession
+    return commit_snapshot(docs_ops.upsert_documents(read_current(spark, folder), batch), folder)

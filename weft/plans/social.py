@@ -285,3 +285,18 @@ def run_access_log_ingest(spark: SparkSession, folder: str,
     write_once(quarantine, out.path("quarantine"))
     return write_once(clean, out.path("visits"))
 
+
+
+def merge_visits_into(table: str, batch: DataFrame) -> DataFrame:
+    """Insert-only merge of a raw visit batch into the visit table at ``table``.
+
+    Only visits whose ``access_id`` is not yet in the table are appended
+    (Spark's commit protocol makes the appended files visible at once or not
+    at all), so a merge stopped midway and run again, or the same batch
+    merged twice, leaves exactly one row per ``access_id``.
+    """
+    from weft.sources.writers import append_table
+    spark = batch.sparkSession
+    existing = spark.read.parquet(table)
+    append_table(social.merge_new_visits(existing, batch), table)
+    return spark.read.parquet(table)
