@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import social
+from weft.operators.sessions import user_sessions
 from weft.plans.common import RunFolder, load
 from weft.sources.writers import write_delimited, write_once, write_report, write_table
 
@@ -300,3 +301,30 @@ def merge_visits_into(table: str, batch: DataFrame) -> DataFrame:
     existing = spark.read.parquet(table)
     append_table(social.merge_new_visits(existing, batch), table)
     return spark.read.parquet(table)
+
+
+USER_SESSIONS_SQL = f"""
+WITH v AS (SELECT by_who, access_time FROM {_VISITS} v),
+s AS (
+  SELECT by_who, access_time,
+         CASE WHEN access_time - lag(access_time) OVER (PARTITION BY by_who ORDER BY access_time)
+                   <= 1000 THEN 0 ELSE 1 END AS is_start
+  FROM v),
+n AS (
+  SELECT by_who, access_time,
+         sum(is_start) OVER (PARTITION BY by_who ORDER BY access_time
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM s)
+SELECT by_who, min(access_time) AS session_start, max(access_time) AS session_end,
+       count(*) AS n_visits
+FROM n GROUP BY by_who, sid
+"""
+
+
+def run_user_sessions(spark: SparkSession, folder: str, gap: int = 1000) -> DataFrame:
+    """Each visitor's visits split into sessions wherever the pause exceeds ``gap``.
+
+    Copies of a visit count once; visitors without a profile are included.
+    """
+    (log,) = load(spark, folder, "access_log")
+    return user_sessions(social.unique_visits(log), gap)
