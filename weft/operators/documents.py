@@ -154,13 +154,18 @@ def unwind_collect(docs: DataFrame, array: str = "awards", key: str = "award",
                    value: str = "year") -> DataFrame:
     """``key, values``: every element's value per key, sorted, NULLs first, repeats kept.
 
-    A missing or empty array adds nothing.  The list of one key is gathered
-    into one row, which is the requested shape; ``unwind_rows`` gives the
-    same pairs without gathering.
+    A missing or empty array adds nothing.  Equal ``(key, value)`` pairs are
+    counted first (map-side partial aggregation), so a key shared by a large
+    part of the collection gathers only its distinct values with their
+    counts, and the repeats are laid out again by ``array_repeat``.
+    ``unwind_rows`` gives the same pairs without gathering.
     """
-    rows = unwind_rows(docs, array, key, value)
-    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(value))).alias("_v"))
-    return gathered.select(key, F.transform("_v", lambda s: s[value]).alias(value + "s"))
+    counted = (unwind_rows(docs, array, key, value).groupBy(key, value)
+               .agg(F.count(F.lit(1)).cast("int").alias("_n")))
+    gathered = counted.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(value, "_n"))).alias("_v"))
+    values = F.flatten(F.transform("_v", lambda s: F.array_repeat(s[value], s["_n"])))
+    return gathered.select(key, values.alias(value + "s"))
 
 
 def unwind_rows(docs: DataFrame, array: str = "awards", key: str = "award",
