@@ -33,7 +33,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from weft import schemas
 from weft.functions.text import normalise_access_type
 from weft.operators.sessions import floor_to, sessions_from_cells
-from weft.session import path_join
+from weft.session import list_dir, path_exists, path_join
 
 ID_TIME = "_id_time"
 DEFAULT_ID_SLACK = 1_000_000
@@ -49,8 +49,8 @@ def access_log_stream(spark: SparkSession, source: str, files_per_batch: int | N
 
 def unique_visit_stream(stream: DataFrame, id_slack: int = DEFAULT_ID_SLACK) -> DataFrame:
     """The stream without re-delivered copies (first arrival of each ``access_id``)."""
-    return (stream.withColumn(ID_TIME, F.timestamp_seconds(F.col("access_id")))
-            .withWatermark(ID_TIME, f"{int(id_slack)} seconds")
+    return (stream.withColumn(ID_TIME, F.timestamp_micros(F.col("access_id")))
+            .withWatermark(ID_TIME, f"{int(id_slack)} microseconds")
             .dropDuplicates(["access_id", ID_TIME]))
 
 
@@ -208,7 +208,13 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
                .select("id", "name", F.lit(0).cast("bigint").alias("n_accesses")))
 
     def step(changed: DataFrame, batch_id: int) -> DataFrame:
-        previous = _latest_top(spark, changelog, before=batch_id)
+        # Micro-batch ids are consecutive, so the previous top is normally at
+        # batch_id - 1; listing the changelog is only the fallback.
+        before = path_join(changelog, f"batch_id={batch_id - 1}")
+        if batch_id > 0 and path_exists(spark, path_join(before, "_SUCCESS")):
+            previous = spark.read.parquet(before)
+        else:
+            previous = _latest_top(spark, changelog, before=batch_id)
         if previous is None:
             previous = initial
         return _top_candidates(people, changed, previous, k)
@@ -218,7 +224,6 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
 
 
 def _latest_top(spark: SparkSession, changelog: str, before: int | None = None) -> DataFrame | None:
-    from weft.session import list_dir
     ids = [int(name.split("=", 1)[1]) for name in list_dir(spark, changelog)
            if name.startswith("batch_id=")]
     ids = [i for i in ids if before is None or i < before]
