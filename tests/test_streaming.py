@@ -96,3 +96,25 @@ def test_sessions_and_top_pages(spark, run_folder):
                     key=lambda r: (-r[2], r[0]))[:3]
     got_top = access.read_top_pages(spark, top, profiles, 3).collect()
     assert sorted(tuple(r) for r in got_top) == sorted(ranked)
+
+
+def test_compacted_changelog_reads_the_same(spark, run_folder):
+    counts = os.path.join(run_folder, "counts")
+    runs = []
+
+    def start(src, ck):
+        access.page_window_counts(spark, src, counts, ck, WIDTH, id_slack=5, files_per_batch=1)
+        if not runs:                                   # compact after the first run only
+            assert access.compact_changelog(spark, counts, "page_window_counts") is not None
+        runs.append(1)
+
+    rows = _drive(spark, run_folder, start)
+    want = {}
+    for _, _, page, _, t in rows:
+        key = (t - t % WIDTH, page)
+        want[key] = want.get(key, 0) + 1
+    got = {(r[0], r[1]): r[2] for r in access.read_page_window_counts(spark, counts).collect()}
+    assert got == want
+    access.compact_changelog(spark, counts, "page_window_counts")
+    again = {(r[0], r[1]): r[2] for r in access.read_page_window_counts(spark, counts).collect()}
+    assert again == want

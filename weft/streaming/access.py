@@ -19,7 +19,8 @@ Aggregating jobs keep their running values in the state store and emit the
 keys a micro-batch changed (update mode) into a *changelog*: one folder per
 micro-batch, overwritten if that batch runs again.  Counts only grow, so
 the current value of a key is its largest logged count; ``read_*`` functions
-fold the changelog into the result.
+fold the changelog into the result, and ``compact_changelog`` folds it into a
+snapshot that later reads start from.
 """
 
 from __future__ import annotations
@@ -73,15 +74,71 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = True) ->
 
 
 def _changelog(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch sink writing each micro-batch to ``path/batch_id=<id>`` (idempotent)."""
+    """foreachBatch sink writing each micro-batch to ``path/batches/batch_id=<id>`` (idempotent)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(path_join(path, f"batch_id={batch_id}"))
+        out.write.mode("overwrite").parquet(_batch_path(path, batch_id))
     return write
 
 
-def _read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _batch_path(path: str, batch_id: int) -> str:
+    return path_join(path, "batches", f"batch_id={batch_id}")
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in list_dir(spark, path_join(path, "batches"))
+                  if name.startswith("batch_id="))
+
+
+# How each changelog folds: key columns and the merge of logged values.
+# Counts and time bounds only grow (or shrink, for a minimum), so folding is
+# idempotent and may be applied to already folded rows again.
+FOLDS = {
+    "page_window_counts": (["window_start", "what_page"], lambda: [F.max("n").alias("n")]),
+    "access_type_counts": (["access_type"], lambda: [F.max("n").alias("n")]),
+    "session_cells": (["by_who", "cell"], lambda: [F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                                                   F.max("n").alias("n")]),
+}
+
+
+def _latest_compaction(spark: SparkSession, path: str) -> int | None:
+    done = [int(name.split("=", 1)[1]) for name in list_dir(spark, path_join(path, "compacted"))
+            if name.startswith("upto=")
+            and path_exists(spark, path_join(path, "compacted", name, "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _fold(spark: SparkSession, path: str, kind: str, upto: int | None = None) -> DataFrame:
+    """The current values of a changelog (batches up to ``upto`` when given)."""
+    keys, aggs = FOLDS[kind]
+    logged = spark.read.parquet(path_join(path, "batches"))
+    base = _latest_compaction(spark, path)
+    if base is not None:
+        logged = logged.where(F.col("batch_id") > F.lit(base))
+    if upto is not None:
+        logged = logged.where(F.col("batch_id") <= F.lit(upto))
+    rows = logged.drop("batch_id")
+    if base is not None:
+        rows = spark.read.parquet(path_join(path, "compacted", f"upto={base}")).unionByName(rows)
+    return rows.groupBy(*keys).agg(*aggs())
+
+
+def compact_changelog(spark: SparkSession, path: str, kind: str) -> int | None:
+    """Fold every logged micro-batch into one snapshot ``compacted/upto=<last id>``.
+
+    Later reads start from the newest snapshot and only the batches after it
+    (pruned by ``batch_id``), so a long-running stream's reads stay bounded by
+    the result size plus recent changes.  Nothing is removed; running it again
+    at the same point finds the snapshot already there.
+    """
+    ids = _batch_ids(spark, path)
+    if not ids:
+        return None
+    upto = ids[-1]
+    target = path_join(path, "compacted", f"upto={upto}")
+    if not path_exists(spark, path_join(target, "_SUCCESS")):
+        _fold(spark, path, kind, upto).write.parquet(target)
+    return upto
 
 
 # -- deduplicated visit table ---------------------------------------------------
@@ -125,8 +182,7 @@ def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpo
 
 def read_page_window_counts(spark: SparkSession, changelog: str) -> DataFrame:
     """``window_start, what_page, n`` as of the last finished micro-batch."""
-    return (_read_changelog(spark, changelog).groupBy("window_start", "what_page")
-            .agg(F.max("n").alias("n")))
+    return _fold(spark, changelog, "page_window_counts")
 
 
 # -- counts per access type -------------------------------------------------------
@@ -144,7 +200,7 @@ def access_type_counts(spark: SparkSession, source: str, changelog: str, checkpo
 
 def read_access_type_counts(spark: SparkSession, changelog: str) -> DataFrame:
     """``access_type, n`` as of the last finished micro-batch."""
-    return _read_changelog(spark, changelog).groupBy("access_type").agg(F.max("n").alias("n"))
+    return _fold(spark, changelog, "access_type_counts")
 
 
 # -- sessions ---------------------------------------------------------------------
@@ -168,9 +224,7 @@ def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint:
 
 def read_user_sessions(spark: SparkSession, changelog: str, gap: int = 1000) -> DataFrame:
     """``by_who, session_start, session_end, n_visits`` as of the last micro-batch."""
-    cells = (_read_changelog(spark, changelog).groupBy("by_who", "cell")
-             .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("n").alias("n")))
-    return sessions_from_cells(cells, gap)
+    return sessions_from_cells(_fold(spark, changelog, "session_cells"), gap)
 
 
 # -- running top pages ------------------------------------------------------------
@@ -210,7 +264,7 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
     def step(changed: DataFrame, batch_id: int) -> DataFrame:
         # Micro-batch ids are consecutive, so the previous top is normally at
         # batch_id - 1; listing the changelog is only the fallback.
-        before = path_join(changelog, f"batch_id={batch_id - 1}")
+        before = _batch_path(changelog, batch_id - 1)
         if batch_id > 0 and path_exists(spark, path_join(before, "_SUCCESS")):
             previous = spark.read.parquet(before)
         else:
@@ -224,12 +278,10 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
 
 
 def _latest_top(spark: SparkSession, changelog: str, before: int | None = None) -> DataFrame | None:
-    ids = [int(name.split("=", 1)[1]) for name in list_dir(spark, changelog)
-           if name.startswith("batch_id=")]
-    ids = [i for i in ids if before is None or i < before]
+    ids = [i for i in _batch_ids(spark, changelog) if before is None or i < before]
     if not ids:
         return None
-    return spark.read.parquet(path_join(changelog, f"batch_id={max(ids)}"))
+    return spark.read.parquet(_batch_path(changelog, max(ids)))
 
 
 def read_top_pages(spark: SparkSession, changelog: str, profiles: DataFrame,
