@@ -104,3 +104,24 @@ def test_top_pages_order_and_ties(spark, sf_dir):
 
 def test_data_folder_from_environment():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_subtree_sizes_any_round_width(spark):
+    # A made-up forest: a 20-node chain with side branches, a second small tree,
+    # and a node whose parent id has no row of its own.
+    nodes = [("n0", None)] + [(f"n{i}", f"n{i - 1}") for i in range(1, 20)]
+    nodes += [(f"b{i}", f"n{i}") for i in range(0, 20, 3)] + [("c", "b9"), ("r", None), ("s", "r"),
+                                                              ("orphan", "ghost")]
+    rows = [(i, p, [c for c, q in nodes if q == i]) for i, p in nodes]
+    tree = spark.createDataFrame(rows, "id string, parent string, children array<string>")
+    parent = dict(nodes)
+    want = {}
+    for node in parent:
+        cur = node
+        while cur is not None:
+            want[cur] = want.get(cur, 0) + 1
+            cur = parent.get(cur)
+    want = {k: v for k, v in want.items() if k in parent}
+    for width in (1, 3, 8):
+        got = {r["id"]: r["size"] for r in hierarchy.subtree_sizes(tree, levels_per_round=width).collect()}
+        assert got == want
