@@ -254,18 +254,17 @@ def flag_known(log: DataFrame, profiles: DataFrame, column: str, flag: str) -> D
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def clean_access_log(log: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw log into clean visits and quarantined ones.
-
-    Clean visits: one row per ``access_id``, access type trimmed and
-    lower-cased, both visitor and page known profiles.  Quarantined visits
-    carry ``reason`` 'unknown visitor' (checked first) or 'unknown page'.
-    """
-    cols = ["access_id", "by_who", "what_page", "access_type", "access_time"]
+def flag_visits(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per ``access_id`` with the access type normalised and boolean
+    ``_kv`` / ``_kp``: whether visitor and page are known profiles."""
     visits = unique_visits(log).withColumn("access_type",
                                            normalise_access_type(F.col("access_type")))
-    flagged = flag_known(flag_known(visits, profiles, "by_who", "_kv"), profiles,
-                         "what_page", "_kp")
+    return flag_known(flag_known(visits, profiles, "by_who", "_kv"), profiles, "what_page", "_kp")
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean visits and quarantined ones (with ``reason``) from ``flag_visits``."""
+    cols = ["access_id", "by_who", "what_page", "access_type", "access_time"]
     clean = flagged.where(F.col("_kv") & F.col("_kp")).select(*cols)
     reason = F.when(~F.col("_kv"), F.lit("unknown visitor")).otherwise(F.lit("unknown page"))
     quarantine = (flagged.where(~(F.col("_kv") & F.col("_kp")))
@@ -273,6 +272,16 @@ def clean_access_log(log: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Da
     return clean, quarantine
 
 
+def clean_access_log(log: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the raw log into clean visits and quarantined ones.
+
+    Clean visits: one row per ``access_id``, access type trimmed and
+    lower-cased, both visitor and page known profiles.  Quarantined visits
+    carry ``reason`` 'unknown visitor' (checked first) or 'unknown page'.
+    """
+    return split_flagged(flag_visits(log, profiles))
+
+
 def merge_new_visits(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose ``access_id`` is not in ``existing`` (one per id).
 

@@ -7,6 +7,7 @@ same names; the test suite runs it in DuckDB and compares.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -282,9 +283,15 @@ def run_access_log_ingest(spark: SparkSession, folder: str,
     """
     profiles, log = load(spark, folder, "profiles", "access_log")
     out = out or RunFolder(spark, "access_log_ingest")
-    clean, quarantine = social.clean_access_log(log, profiles)
-    write_once(quarantine, out.path("quarantine"))
-    return write_once(clean, out.path("visits"))
+    # Both outputs come from one pass over the log: the flagged visits are
+    # kept (memory, spilling to disk) while the two tables are written.
+    flagged = social.flag_visits(log, profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = social.split_flagged(flagged)
+        write_once(quarantine, out.path("quarantine"))
+        return write_once(clean, out.path("visits"))
+    finally:
+        flagged.unpersist()
 
 
 
