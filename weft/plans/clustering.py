@@ -1,6 +1,6 @@
 """k-means jobs over the points and centroids tables.
 
-The reference SQL unrolls the iterations: ``s0`` is the centroid table and
+The ``*_SQL`` statements of the results unroll the iterations: ``s0`` is the centroid table and
 each ``s<i>`` one assignment-and-average step over weighted distinct points.
 """
 
