@@ -118,3 +118,23 @@ def test_compacted_changelog_reads_the_same(spark, run_folder):
     access.compact_changelog(spark, counts, "page_window_counts")
     again = {(r[0], r[1]): r[2] for r in access.read_page_window_counts(spark, counts).collect()}
     assert again == want
+
+
+def test_continuous_query_processes_everything(spark, run_folder):
+    counts = os.path.join(run_folder, "types")
+    landing = os.path.join(run_folder, "landing")
+    rows = _rows()
+    _land(spark, landing, rows[:25], "chunk=0")
+    query = access.access_type_counts(spark, landing, counts, os.path.join(run_folder, "ck"),
+                                      id_slack=5, once=False)
+    try:
+        query.processAllAvailable()
+        _land(spark, landing, rows[25:] + rows[:3], "chunk=1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    kinds = {}
+    for _, _, _, kind, _ in rows:
+        key = kind.strip().lower() if kind is not None else None
+        kinds[key] = kinds.get(key, 0) + 1
+    assert {r[0]: r[1] for r in access.read_access_type_counts(spark, counts).collect()} == kinds
