@@ -125,3 +125,21 @@ def test_subtree_sizes_any_round_width(spark):
     for width in (1, 3, 8):
         got = {r["id"]: r["size"] for r in hierarchy.subtree_sizes(tree, levels_per_round=width).collect()}
         assert got == want
+
+
+def test_find_path_equal_and_find_in_table(spark):
+    from weft.operators import documents as docs_ops
+    # Made-up person documents with a nested name.
+    rows = [("1", ("Ann", None, "Lee"), "Dr"), ("2", ("Ann", "A", "Lee"), "Prof"),
+            ("3", None, "Dr"), ("10", ("Bo", None, "Ng"), None)]
+    docs = spark.createDataFrame(rows, "id string, name struct<first:string,aka:string,last:string>, "
+                                       "title string")
+    whole = docs_ops.find_path_equal(docs, "name", {"first": "Ann", "last": "Lee"})
+    assert [r["id"] for r in whole.collect()] == ["1"]
+    assert docs_ops.find_path_equal(docs, "name", {"first": "Ann", "x": 1}).count() == 0
+    assert sorted(r["id"] for r in docs_ops.find_path_equal(docs, "name.first", "Ann").collect()) \
+        == ["1", "2"]
+    assert [r["id"] for r in docs_ops.find_path_equal(docs, "title", "Dr", first=True).collect()] \
+        == ["1"]
+    titles = spark.createDataFrame([("Dr",), (None,)], "t string")
+    assert sorted(r["id"] for r in docs_ops.find_in(docs, "title", titles).collect()) == ["1", "3"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.functions.documents import award_year, id_order_key, is_true, typed_awards
 from weft.functions.order import with_position
@@ -74,8 +75,45 @@ def find_equal(docs: DataFrame, first: str | None = None, last: str | None = Non
     return docs.where(cond)
 
 
-def find_in(docs: DataFrame, column: str, values: list) -> DataFrame:
-    """Documents whose ``column`` is one of ``values`` (NULL never matches)."""
+def _field_type(docs: DataFrame, path: str):
+    return docs.select(F.col(path).alias("v")).schema["v"].dataType
+
+
+def find_path_equal(docs: DataFrame, path: str, value, first: bool = False) -> DataFrame:
+    """Documents whose dotted ``path`` equals ``value``.
+
+    A ``dict`` value matches a whole embedded document: every field of the
+    struct at ``path`` must equal the dict's entry, and a field the dict does
+    not name must be NULL (missing); a dict naming a field the struct lacks
+    matches nothing.  Other values compare directly.  NULL never matches.
+    With ``first`` only the first match in id order is returned.
+    """
+    col = F.col(path)
+    if isinstance(value, dict):
+        kind = _field_type(docs, path)
+        names = [f.name for f in kind.fields] if isinstance(kind, T.StructType) else []
+        if set(value) - set(names) or not names:
+            cond = F.lit(False)
+        else:
+            cond = col.isNotNull()
+            for name in names:
+                cond = cond & col[name].eqNullSafe(F.lit(value.get(name)))
+    else:
+        cond = col == F.lit(value)
+    if first:
+        return first_by_id(docs, cond)
+    return docs.where(is_true(cond))
+
+
+def find_in(docs: DataFrame, column: str, values) -> DataFrame:
+    """Documents whose ``column`` is one of ``values`` (NULL never matches).
+
+    ``values`` is a list, or a one-column DataFrame of any size, matched with
+    a left-semi join so no value list passes through the driver.
+    """
+    if isinstance(values, DataFrame):
+        wanted = values.select(F.col(values.columns[0]).alias("_v")).where(F.col("_v").isNotNull())
+        return docs.join(wanted, F.col(column) == F.col("_v"), "left_semi")
     return docs.where(F.col(column).isin(list(values)))
 
 
