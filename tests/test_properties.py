@@ -143,3 +143,20 @@ def test_find_path_equal_and_find_in_table(spark):
         == ["1"]
     titles = spark.createDataFrame([("Dr",), (None,)], "t string")
     assert sorted(r["id"] for r in docs_ops.find_in(docs, "title", titles).collect()) == ["1", "3"]
+
+
+def test_updates_on_first_match_only(spark):
+    from weft.operators import documents as docs_ops
+    # Made-up documents; ids sort numerically before other ids.
+    rows = [("10", "Dr", ["a"]), ("9", "Dr", None), ("x", "Dr", ["b"]), ("2", "Prof", [])]
+    docs = spark.createDataFrame(rows, "id string, title string, contribs array<string>")
+    is_dr = F.col("title") == "Dr"
+    kept = sorted(r["id"] for r in docs_ops.delete_documents(docs, is_dr, first=True).collect())
+    assert kept == ["10", "2", "x"]
+    pushed = {r["id"]: r["contribs"] for r in
+              docs_ops.push_element(docs, is_dr, "contribs", "z", first=True).collect()}
+    assert pushed == {"10": ["a"], "9": ["z"], "x": ["b"], "2": []}
+    marked = {r["id"]: r["note"] for r in
+              docs_ops.set_field(docs, is_dr, "note", F.lit("y"), first=True).collect()}
+    assert marked == {"10": None, "9": "y", "x": None, "2": None}
+    assert docs_ops.delete_documents(docs, is_dr).count() == 1

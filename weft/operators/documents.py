@@ -247,8 +247,21 @@ def insert_documents(docs: DataFrame, new: DataFrame) -> DataFrame:
     return docs.unionByName(new, allowMissingColumns=True)
 
 
-def delete_documents(docs: DataFrame, predicate: Column) -> DataFrame:
-    """Documents for which the predicate is false or NULL."""
+def only_first(docs: DataFrame, predicate: Column) -> Column:
+    """``predicate`` narrowed to the first matching document in id order.
+
+    The first id is a one-row aggregate used as a scalar subquery, so the
+    narrowing costs one extra pass and nothing reaches the driver.
+    """
+    first_id = first_by_id(docs.select("id"), predicate).select("id").scalar()
+    return is_true(predicate) & (F.col("id") == first_id)
+
+
+def delete_documents(docs: DataFrame, predicate: Column, first: bool = False) -> DataFrame:
+    """Documents for which the predicate is false or NULL (with ``first``, all
+    but the first match in id order)."""
+    if first:
+        predicate = only_first(docs, predicate)
     return docs.where(~is_true(predicate))
 
 
@@ -262,15 +275,23 @@ def rekey_documents(docs: DataFrame, mapping: DataFrame) -> DataFrame:
     return out
 
 
-def push_element(docs: DataFrame, predicate: Column, array: str, value) -> DataFrame:
-    """Append ``value`` to ``array`` where the predicate holds; a NULL list becomes ``[value]``."""
+def push_element(docs: DataFrame, predicate: Column, array: str, value,
+                 first: bool = False) -> DataFrame:
+    """Append ``value`` to ``array`` where the predicate holds (with ``first``,
+    only in the first match in id order); a NULL list becomes ``[value]``."""
+    if first:
+        predicate = only_first(docs, predicate)
     appended = F.array_append(F.coalesce(F.col(array), F.array().cast(docs.schema[array].dataType)),
                               F.lit(value))
     return docs.withColumn(array, F.when(is_true(predicate), appended).otherwise(F.col(array)))
 
 
-def set_field(docs: DataFrame, predicate: Column, field: str, value: Column) -> DataFrame:
-    """Set ``field`` to ``value`` where the predicate holds, NULL (or unchanged) elsewhere."""
+def set_field(docs: DataFrame, predicate: Column, field: str, value: Column,
+              first: bool = False) -> DataFrame:
+    """Set ``field`` to ``value`` where the predicate holds (with ``first``, only
+    in the first match in id order), NULL (or unchanged) elsewhere."""
+    if first:
+        predicate = only_first(docs, predicate)
     current = F.col(field) if field in docs.columns else F.lit(None).cast(
         value_type(docs, value))
     return docs.withColumn(field, F.when(is_true(predicate), value).otherwise(current))
