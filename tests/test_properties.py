@@ -160,3 +160,20 @@ def test_updates_on_first_match_only(spark):
               docs_ops.set_field(docs, is_dr, "note", F.lit("y"), first=True).collect()}
     assert marked == {"10": None, "9": "y", "x": None, "2": None}
     assert docs_ops.delete_documents(docs, is_dr).count() == 1
+
+
+def test_regex_find_is_unanchored(spark, sf_dir):
+    import re
+
+    from weft.operators import documents as docs_ops
+    docs = docs_ops.load_people(read_table(spark, sf_dir, "people"))
+    rows = docs.select("id", "name").collect()
+    for pattern in ("Jo*", "^Jo"):
+        want = {r["id"] for r in rows
+                if r["name"] is not None and r["name"]["first"] is not None
+                and re.search(pattern, r["name"]["first"])}
+        got = sorted(docs_ops.find_regex_sorted(docs, pattern).collect(), key=lambda r: r["pos"])
+        assert {r["id"] for r in got} == want
+        assert [r["pos"] for r in got] == list(range(1, len(got) + 1))
+        lasts = [(r["name"]["last"] is not None, r["name"]["last"] or "") for r in got]
+        assert lasts == sorted(lasts)
