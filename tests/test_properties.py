@@ -194,3 +194,20 @@ def test_kmeans_job_resumes_to_the_same_answer(spark, sf_dir, tmp_path):
     assert all(abs(p[1] - q[1]) < 1e-9 and abs(p[2] - q[2]) < 1e-9 for p, q in zip(a, b))
     labels = spark.read.parquet(os.path.join(stopped, "labelled"))
     assert labels.count() == points.count()
+
+
+def test_visit_merge_is_idempotent(spark, tmp_path):
+    from weft.plans.social import merge_visits_into
+    from weft import schemas
+    # Made-up visits: the second batch overlaps the first and repeats a copy.
+    first = [(i, i % 3, 10 + i % 4, "view", 100 * i) for i in range(1, 21)]
+    second = first[15:] + [first[17]] + [(i, 1, 11, "like", 50 * i) for i in range(21, 31)]
+    table = str(tmp_path / "visits")
+    spark.createDataFrame(first, schemas.ACCESS_LOG).write.parquet(table)
+    batch = spark.createDataFrame(second, schemas.ACCESS_LOG)
+    merge_visits_into(table, batch)
+    merged = merge_visits_into(table, batch)
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == sorted(set(first) | set(second))
+    empty = spark.createDataFrame([], schemas.ACCESS_LOG)
+    assert merge_visits_into(table, empty).count() == 30

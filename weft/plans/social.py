@@ -305,7 +305,14 @@ def merge_visits_into(table: str, batch: DataFrame) -> DataFrame:
     """
     from weft.sources.writers import append_table
     spark = batch.sparkSession
-    existing = spark.read.parquet(table)
+    bounds = batch.agg(F.min("access_id").alias("lo"), F.max("access_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.read.parquet(table)
+    # Only stored visits inside the batch's id range can clash; as literal
+    # bounds this filter reaches the Parquet scan, whose row-group statistics
+    # skip the rest of a table appended in id order.
+    existing = spark.read.parquet(table).where(
+        F.col("access_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
     append_table(social.merge_new_visits(existing, batch), table)
     return spark.read.parquet(table)
 
