@@ -211,3 +211,24 @@ def test_visit_merge_is_idempotent(spark, tmp_path):
     assert got == sorted(set(first) | set(second))
     empty = spark.createDataFrame([], schemas.ACCESS_LOG)
     assert merge_visits_into(table, empty).count() == 30
+
+
+def test_birth_year_ignores_session_time_zone(spark, sf_dir):
+    from weft.operators import documents as docs_ops
+    docs = docs_ops.load_people(read_table(spark, sf_dir, "people"))
+    # Instants near New Year in UTC, made up for the test.
+    edge = spark.createDataFrame([("e1", "1950-12-31 23:30:00"), ("e2", "1951-01-01 00:30:00"),
+                                  ("e3", "1969-12-31 23:59:59")], "id string, t string") \
+        .select("id", F.to_utc_timestamp(F.to_timestamp("t"), spark.conf.get("spark.sql.session.timeZone")).alias("birth"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            years = {r["id"]: r["birth_year"] for r in docs_ops.derive_year(edge).collect()}
+            counts = sorted(map(tuple, docs_ops.count_by_year(docs).collect()), key=repr)
+            results.append((years, counts))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0][0] == {"e1": 1950, "e2": 1951, "e3": 1969}
+    assert all(r == results[0] for r in results)

@@ -36,3 +36,13 @@ def typed_awards(awards: Column) -> Column:
 def is_true(cond: Column) -> Column:
     """A predicate where NULL counts as false."""
     return F.coalesce(cond, F.lit(False))
+
+
+def utc_year(ts: Column) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone.
+
+    The instant's whole days since 1970-01-01 (floored, so earlier instants
+    work too) give a DATE, whose year does not depend on any time zone.
+    """
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.year(F.date_from_unix_date(days))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weft.functions.documents import award_year, id_order_key, is_true, typed_awards
+from weft.functions.documents import award_year, id_order_key, is_true, typed_awards, utc_year
 from weft.functions.order import with_position
 from weft.functions.text import words
 
@@ -214,8 +214,8 @@ def unwind_rows(docs: DataFrame, array: str = "awards", key: str = "award",
 
 
 def count_by_year(docs: DataFrame, path: str = "birth") -> DataFrame:
-    """Documents per calendar year of ``path`` (session time zone); NULL is one group."""
-    return (docs.groupBy(F.year(path).cast("int").alias("year"))
+    """Documents per calendar year of ``path`` in UTC; NULL is one group."""
+    return (docs.groupBy(utc_year(F.col(path)).cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -329,8 +329,8 @@ def copy_elements(docs: DataFrame, pairs: DataFrame, array: str = "contribs") ->
 
 
 def derive_year(docs: DataFrame, source: str = "birth", target: str = "birth_year") -> DataFrame:
-    """Backfill ``target`` with the calendar year of ``source`` (NULL stays NULL)."""
-    return docs.withColumn(target, F.year(source).cast("int"))
+    """Backfill ``target`` with the UTC calendar year of ``source`` (NULL stays NULL)."""
+    return docs.withColumn(target, utc_year(F.col(source)).cast("int"))
 
 
 def upsert_documents(docs: DataFrame, batch: DataFrame) -> DataFrame:
