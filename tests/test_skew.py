@@ -68,7 +68,7 @@ def skewed(spark, tmp_path_factory):
 JOBS = ["top_pages", "friend_counts", "access_stats", "unvisited_friends", "short_lived_users",
         "popular_users", "sociable_users", "distinct_visits", "visited_friends",
         "mutual_friendships", "user_engagement_summary", "access_type_counts",
-        "access_log_ingest", "user_sessions"]
+        "access_log_ingest", "user_sessions", "friend_reciprocity"]
 
 
 @pytest.mark.parametrize("name", JOBS)

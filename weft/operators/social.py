@@ -187,6 +187,30 @@ def mutual_friendships(friendships: DataFrame) -> DataFrame:
             .select("id_low", "id_high"))
 
 
+def friend_reciprocity(profiles: DataFrame, friendships: DataFrame) -> DataFrame:
+    """``id, name, n_friends, n_mutual, reciprocity`` for every profile.
+
+    ``n_friends`` counts the distinct other ids a profile lists, ``n_mutual``
+    those that list it back, and ``reciprocity`` is their ratio (NULL when it
+    lists nobody).  Mutual pairs come from ``mutual_friendships`` (one shuffle
+    on the unordered pair); each pair credits both ends, so no join fans out
+    around a person with many friends.
+    """
+    listed = (friendships.where(F.col("person_id") != F.col("friend_id"))
+              .select("person_id", "friend_id").distinct()
+              .groupBy(F.col("person_id").alias("id")).agg(F.count(F.lit(1)).alias("n_friends")))
+    pairs = mutual_friendships(friendships)
+    ends = (pairs.select(F.col("id_low").alias("id"))
+            .unionByName(pairs.select(F.col("id_high").alias("id"))))
+    mutual = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_mutual"))
+    out = profiles.select("id", "name").join(listed, "id", "left").join(mutual, "id", "left")
+    n_friends = F.coalesce(F.col("n_friends"), F.lit(0).cast("bigint"))
+    n_mutual = F.coalesce(F.col("n_mutual"), F.lit(0).cast("bigint"))
+    return out.select("id", "name", n_friends.alias("n_friends"), n_mutual.alias("n_mutual"),
+                      F.when(n_friends > 0, n_mutual.cast("double") / n_friends.cast("double"))
+                      .alias("reciprocity"))
+
+
 def in_degree_distribution(profiles: DataFrame, friendships: DataFrame) -> DataFrame:
     """How many profiles are listed as friend exactly ``d`` times, per ``d``."""
     degrees = friend_counts(profiles, friendships, keep_zero=True)

@@ -342,3 +342,21 @@ def run_user_sessions(spark: SparkSession, folder: str, gap: int = 1000) -> Data
     """
     (log,) = load(spark, folder, "access_log")
     return user_sessions(social.unique_visits(log), gap)
+
+
+FRIEND_RECIPROCITY_SQL = """
+WITH e AS (SELECT DISTINCT person_id, friend_id FROM friendships WHERE person_id <> friend_id),
+l AS (SELECT person_id AS id, count(*) AS n FROM e GROUP BY person_id),
+m AS (SELECT a.person_id AS id, count(*) AS n
+      FROM e a JOIN e b ON a.person_id = b.friend_id AND a.friend_id = b.person_id
+      GROUP BY a.person_id)
+SELECT p.id, p.name, coalesce(l.n, 0) AS n_friends, coalesce(m.n, 0) AS n_mutual,
+       CASE WHEN coalesce(l.n, 0) > 0 THEN coalesce(m.n, 0) / l.n END AS reciprocity
+FROM profiles p LEFT JOIN l ON l.id = p.id LEFT JOIN m ON m.id = p.id
+"""
+
+
+def run_friend_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each profile's listed friends who list the profile back."""
+    profiles, friendships = load(spark, folder, "profiles", "friendships")
+    return social.friend_reciprocity(profiles, friendships)
