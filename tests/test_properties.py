@@ -232,3 +232,17 @@ def test_birth_year_ignores_session_time_zone(spark, sf_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0][0] == {"e1": 1950, "e2": 1951, "e3": 1969}
     assert all(r == results[0] for r in results)
+
+
+def test_grid_levels_bound_every_rectangle(spark):
+    rects = [(f"s{i}", 10 * i, 10 * i, 10 * i + 1, 10 * i + 1) for i in range(50)]
+    rects.append(("big", 0, 0, 10000, 10000))
+    points = [(0, 0), (11, 11), (5000, 7000), (10000, 10000), (491, 491)]
+    rs = spark.createDataFrame(rects, "rect_id string, x1 bigint, y1 bigint, x2 bigint, y2 bigint")
+    pts = spark.createDataFrame(points, "x bigint, y bigint")
+    size = spatial.choose_cell_size(rs)
+    levels = spatial.levels_for(size, 10000)
+    per_rect = spatial.rectangle_cells(rs, size, levels).groupBy("rect_id").count()
+    assert per_rect.agg(F.max("count")).first()[0] <= 64
+    got = sorted(tuple(r) for r in spatial.spatial_join(pts, rs).collect())
+    assert got == _brute_join(points, rects)
