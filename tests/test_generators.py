@@ -50,3 +50,19 @@ def test_retail_keys_exist(spark):
     t = tx.agg(F.min("total"), F.max("total")).first()
     assert float(t[0]) >= 10.0 and float(t[1]) <= 20.0
     assert dict(tx.dtypes)["total"] == "decimal(12,2)"
+
+
+def test_jobs_scale_from_a_folder(spark, sf_dir, tmp_path):
+    from weft.plans import generate as jobs
+    from weft.plans.common import RunFolder
+    from weft.sources.tables import read_table
+    out = RunFolder(spark, "gen-test", str(tmp_path / "retail"))
+    summary = {r["table_name"]: r for r in
+               jobs.run_generate_retail(spark, sf_dir, scale=0.5, seed=9, out=out).collect()}
+    for name in ("customers", "transactions"):
+        source = read_table(spark, sf_dir, name).count()
+        assert summary[name]["n_rows"] == max(1, round(source * 0.5))
+        assert summary[name]["n_keys"] == summary[name]["n_rows"]
+    tx = spark.read.parquet(out.path("transactions"))
+    customers = spark.read.parquet(out.path("customers"))
+    assert tx.join(customers, tx.cust_id == customers.id, "left_anti").count() == 0
