@@ -138,3 +138,16 @@ def test_continuous_query_processes_everything(spark, run_folder):
         key = kind.strip().lower() if kind is not None else None
         kinds[key] = kinds.get(key, 0) + 1
     assert {r[0]: r[1] for r in access.read_access_type_counts(spark, counts).collect()} == kinds
+
+
+def test_state_partitions_set_for_the_query_only(spark, run_folder):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = os.path.join(run_folder, "types")
+    checkpoint = os.path.join(run_folder, "ck")
+    _land(spark, os.path.join(run_folder, "landing"), _rows(), "chunk=0")
+    access.access_type_counts(spark, os.path.join(run_folder, "landing"), counts, checkpoint,
+                              id_slack=5, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(checkpoint, "offsets", "0")) as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+    assert access.read_access_type_counts(spark, counts).count() > 0

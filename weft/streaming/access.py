@@ -55,22 +55,47 @@ def unique_visit_stream(stream: DataFrame, id_slack: int = DEFAULT_ID_SLACK) ->
             .dropDuplicates(["access_id", ID_TIME]))
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter,
+           state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new query's state gets ``state_partitions`` partitions.
+
+    Spark fixes the number of state partitions from ``spark.sql.shuffle.partitions``
+    when a query first starts (a restart keeps the checkpoint's number), and
+    each query runs on its own copy of the session, so the setting is only
+    changed around ``start`` and then restored.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = True,
+               spark: SparkSession | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` from ``checkpoint``.
 
     With ``once`` the query reads everything available, stops, and this call
     returns after it finished (a scheduled incremental run); otherwise it keeps
-    running and the caller owns the returned query.
+    running and the caller owns the returned query.  ``state_partitions``
+    (with ``spark``) sizes the state of a query started for the first time;
+    by default the session's shuffle partition count is used.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    query = _start(spark, writer, state_partitions) if spark is not None else writer.start()
+    if once:
         query.awaitTermination()
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"streaming query failed: {error}")
-        return query
-    return writer.start()
+    return query
 
 
 def _changelog(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -145,7 +170,8 @@ def compact_changelog(spark: SparkSession, path: str, kind: str) -> int | None:
 
 def dedup_access(spark: SparkSession, source: str, table: str, checkpoint: str,
                  id_slack: int = DEFAULT_ID_SLACK, files_per_batch: int | None = None,
-                 once: bool = True) -> StreamingQuery:
+                 once: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append every visit once to the Parquet table ``table``.
 
     The file sink commits each micro-batch through its metadata log, so the
@@ -154,7 +180,7 @@ def dedup_access(spark: SparkSession, source: str, table: str, checkpoint: str,
     visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
     writer = (visits.drop(ID_TIME).writeStream.format("parquet").option("path", table)
               .outputMode("append"))
-    return run_stream(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def read_dedup_access(spark: SparkSession, table: str) -> DataFrame:
@@ -166,7 +192,8 @@ def read_dedup_access(spark: SparkSession, table: str) -> DataFrame:
 
 def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpoint: str,
                        width: int = 10000, id_slack: int = DEFAULT_ID_SLACK,
-                       files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, once: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Visits per ``(window_start, what_page)``, ``window_start`` a multiple of ``width``.
 
     No watermark on access time: a window stays open for late visits, so
@@ -177,7 +204,7 @@ def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpo
                              "what_page")
               .agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def read_page_window_counts(spark: SparkSession, changelog: str) -> DataFrame:
@@ -189,13 +216,14 @@ def read_page_window_counts(spark: SparkSession, changelog: str) -> DataFrame:
 
 def access_type_counts(spark: SparkSession, source: str, changelog: str, checkpoint: str,
                        id_slack: int = DEFAULT_ID_SLACK, files_per_batch: int | None = None,
-                       once: bool = True) -> StreamingQuery:
+                       once: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Running visits per trimmed, lower-cased access type (NULL its own group)."""
     visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
     counts = (visits.groupBy(normalise_access_type(F.col("access_type")).alias("access_type"))
               .agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def read_access_type_counts(spark: SparkSession, changelog: str) -> DataFrame:
@@ -207,7 +235,8 @@ def read_access_type_counts(spark: SparkSession, changelog: str) -> DataFrame:
 
 def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint: str,
                   gap: int = 1000, id_slack: int = DEFAULT_ID_SLACK,
-                  files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
+                  files_per_batch: int | None = None, once: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Keep each visitor's visits folded into ``gap``-wide time cells.
 
     A late visit only widens or adds one cell, so the state stays one row per
@@ -219,7 +248,7 @@ def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint:
              .agg(F.min("access_time").alias("lo"), F.max("access_time").alias("hi"),
                   F.count(F.lit(1)).alias("n")))
     writer = cells.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def read_user_sessions(spark: SparkSession, changelog: str, gap: int = 1000) -> DataFrame:
@@ -247,7 +276,8 @@ def _top_candidates(profiles: DataFrame, changed: DataFrame, previous: DataFrame
 
 def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog: str,
               checkpoint: str, k: int = 10, id_slack: int = DEFAULT_ID_SLACK,
-              files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
+              files_per_batch: int | None = None, once: bool = True,
+              state_partitions: int | None = None) -> StreamingQuery:
     """Keep the ``k`` most visited profile pages current as visits stream in.
 
     The state store holds one count per page; each micro-batch merges the
@@ -274,7 +304,7 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
         return _top_candidates(people, changed, previous, k)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog, step))
-    return run_stream(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def _latest_top(spark: SparkSession, changelog: str, before: int | None = None) -> DataFrame | None:
