@@ -246,3 +246,18 @@ def test_grid_levels_bound_every_rectangle(spark):
     assert per_rect.agg(F.max("count")).first()[0] <= 64
     got = sorted(tuple(r) for r in spatial.spatial_join(pts, rs).collect())
     assert got == _brute_join(points, rects)
+
+
+def test_many_centroids_use_one_folded_array(spark, sf_dir):
+    points = clustering.as_points(read_table(spark, sf_dir, "points"))
+    cents = clustering.random_centroids(300, 5)
+    folded = points.select(clustering.nearest(cents).alias("b"))
+    literal = points.select(clustering.nearest(cents, literal_limit=1000).alias("b"))
+    a = sorted((r["b"]["cid"], round(r["b"]["d2"], 6)) for r in folded.collect())
+    b = sorted((r["b"]["cid"], round(r["b"]["d2"], 6)) for r in literal.collect())
+    assert a == b
+    plan = folded._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan.lower() and "jsontostructs" not in plan.lower()
+    labelled = clustering.assign(points, cents).select("cluster_id", "center").limit(50).collect()
+    by_id = {c: (x, y) for c, x, y in cents}
+    assert all(tuple(r["center"]) == by_id[r["cluster_id"]] for r in labelled)

@@ -15,6 +15,7 @@ dropped.
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from dataclasses import dataclass, field
@@ -64,13 +65,37 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
     return dx * dx + dy * dy
 
 
-def nearest(cents: Centroids, x: Column | None = None, y: Column | None = None) -> Column:
-    """``struct(d2, cluster_id)`` of the nearest centroid (ties to the smaller id)."""
+LITERAL_K = 256
+CENTRE_ARRAY = "array<struct<d2:double,cid:int,cx:double,cy:double>>"
+
+
+def nearest(cents: Centroids, x: Column | None = None, y: Column | None = None,
+            literal_limit: int = LITERAL_K) -> Column:
+    """``struct(d2, cid, cx, cy)`` of the nearest centroid (ties to the smaller id).
+
+    Up to ``literal_limit`` centroids the choice is one ``array_min`` over k
+    literal distance expressions (compact, code-generated).  Beyond it the
+    centroids are one constant array (a JSON literal that the optimizer folds)
+    and the distances come from a ``transform`` over it, so the plan does not
+    grow with k.
+    """
     x = F.col("x") if x is None else x
     y = F.col("y") if y is None else y
-    options = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(cid).alias("cid"))
-               for cid, cx, cy in cents]
-    return F.array_min(F.array(*options))
+    if len(cents) <= literal_limit:
+        options = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(cid).alias("cid"),
+                            F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"))
+                   for cid, cx, cy in cents]
+        return F.array_min(F.array(*options))
+    text = json.dumps([{"d2": 0.0, "cid": int(c), "cx": float(cx), "cy": float(cy)}
+                       for c, cx, cy in cents])
+    table = F.from_json(F.lit(text), CENTRE_ARRAY)
+
+    def dist(c):
+        dx = x - c["cx"]
+        dy = y - c["cy"]
+        return F.struct((dx * dx + dy * dy).alias("d2"), c["cid"].alias("cid"),
+                        c["cx"].alias("cx"), c["cy"].alias("cy"))
+    return F.array_min(F.transform(table, dist))
 
 
 def step(points: DataFrame, cents: Centroids) -> Centroids:
@@ -165,11 +190,11 @@ def assign(points: DataFrame, cents: Centroids) -> DataFrame:
 
     A projection only: no shuffle, one output row per input row.
     """
-    lookup = F.create_map(*[kv for c, x, y in cents
-                            for kv in (F.lit(c), F.array(F.lit(x), F.lit(y)))])
-    cid = nearest(cents, F.col("x").cast("double"), F.col("y").cast("double"))["cid"]
-    return (points.withColumn("cluster_id", cid)
-            .withColumn("center", F.element_at(lookup, F.col("cluster_id"))))
+    best = nearest(cents, F.col("x").cast("double"), F.col("y").cast("double"))
+    return (points.withColumn("_best", best)
+            .withColumn("cluster_id", F.col("_best")["cid"])
+            .withColumn("center", F.array(F.col("_best")["cx"], F.col("_best")["cy"]))
+            .drop("_best"))
 
 
 def kmeans_cost(points: DataFrame, centroids: DataFrame) -> DataFrame:
