@@ -61,3 +61,39 @@ def test_json_objects_across_blocks(spark):
 
 def test_temporary_folder_is_fresh(tmp_path):
     assert not os.listdir(tmp_path)
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    from weft.sources.readers import read_json_records, read_lines
+    # Made-up pretty-printed records, written to two files large enough to be
+    # read in many splits once the split size is tiny.
+    folder = tmp_path / "json"
+    folder.mkdir()
+    expected = {}
+    for f in range(2):
+        text = []
+        for i in range(1, 121):
+            rid = f * 1000 + i
+            text += ["{", f'  "id": {rid},', f'  "name": "n{rid}",', '  "nationality": "X",',
+                     '  "country_code": 1,', '  "hobby": "h",', f'  "age": {i % 90}', "}"]
+        text[40 * 8 + 5] = '  "hobby": h,'                       # one malformed object
+        name = folder / f"part-{f}.json"
+        name.write_text("\n".join(text) + "\n")
+        expected[f] = text
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2048")
+    try:
+        lines = read_lines(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 4
+        got = {}
+        for r in lines.collect():
+            got.setdefault(r["file"], {})[r["line_no"]] = r["text"]
+        for f in range(2):
+            by_no = next(v for k, v in got.items() if k.endswith(f"part-{f}.json"))
+            assert [by_no[i] for i in range(1, len(expected[f]) + 1)] == expected[f]
+        rows, bad = read_json_records(spark, str(folder), schemas.JSON_PROFILE)
+        assert rows.count() == 238
+        assert sorted(r["line_no"] for r in bad.collect()) == [321, 321]
+    finally:
+        spark.conf.set(key, before)
