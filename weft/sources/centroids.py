@@ -8,10 +8,10 @@ simply not seen when resuming.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weft.session import list_dir, path_exists, path_join
 from weft.sources.lines import parse_centroids
+from weft.sources.readers import read_lines
 
 
 def iteration_dir(folder: str, iteration: int) -> str:
@@ -32,11 +32,7 @@ def save_centroids(spark: SparkSession, rows: list[tuple], path: str) -> None:
 
 def load_centroids(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read ``id:x,y[,extra]`` lines; returns ``(centroids, rejected lines)``."""
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"))
-    parsed, bad = parse_centroids(raw)
+    parsed, bad = parse_centroids(read_lines(spark, path))
     return parsed.select("cluster_id", "center"), bad
 
 
