@@ -106,7 +106,7 @@ def test_data_folder_from_environment():
     assert os.environ.get("TEST_DATA_DIR")
 
 
-def test_subtree_sizes_any_round_width(spark):
+def test_subtree_sizes_and_heights(spark):
     # A made-up forest: a 20-node chain with side branches, a second small tree,
     # and a node whose parent id has no row of its own.
     nodes = [("n0", None)] + [(f"n{i}", f"n{i - 1}") for i in range(1, 20)]
@@ -122,9 +122,10 @@ def test_subtree_sizes_any_round_width(spark):
             want[cur] = want.get(cur, 0) + 1
             cur = parent.get(cur)
     want = {k: v for k, v in want.items() if k in parent}
-    for width in (1, 3, 8):
-        got = {r["id"]: r["size"] for r in hierarchy.subtree_sizes(tree, levels_per_round=width).collect()}
-        assert got == want
+    assert {r["id"]: r["size"] for r in hierarchy.subtree_sizes(tree).collect()} == want
+    # From the root, an inner node, and a leaf.
+    heights = hierarchy.tree_height(tree, roots=["n0", "n10", "c"])
+    assert {r["root"]: r["height"] for r in heights.collect()} == {"n0": 20, "n10": 10, "c": 1}
 
 
 def test_find_path_equal_and_find_in_table(spark):

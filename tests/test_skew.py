@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 from weft import schemas
 from weft.plans import social
 

@@ -52,7 +52,7 @@ def _drive(spark, root, start):
 def test_dedup_access_survives_restart(spark, run_folder):
     table = os.path.join(run_folder, "visits")
     rows = _drive(spark, run_folder, lambda src, ck: access.dedup_access(
-        spark, src, table, ck, id_slack=5, files_per_batch=1))
+        spark, src, table, ck, files_per_batch=1))
     got = sorted(tuple(r) for r in access.read_dedup_access(spark, table).collect())
     assert got == sorted(rows)
 
@@ -61,9 +61,9 @@ def test_window_and_type_counts(spark, run_folder):
     counts = os.path.join(run_folder, "counts")
     types = os.path.join(run_folder, "types")
     rows = _drive(spark, os.path.join(run_folder, "a"), lambda src, ck: access.page_window_counts(
-        spark, src, counts, ck, WIDTH, id_slack=5, files_per_batch=1))
+        spark, src, counts, ck, WIDTH, files_per_batch=1))
     _drive(spark, os.path.join(run_folder, "b"), lambda src, ck: access.access_type_counts(
-        spark, src, types, ck, id_slack=5, files_per_batch=1))
+        spark, src, types, ck, files_per_batch=1))
     want = {}
     for _, _, page, _, t in rows:
         key = (t - t % WIDTH, page)
@@ -84,9 +84,9 @@ def test_sessions_and_top_pages(spark, run_folder):
     top = os.path.join(run_folder, "top")
     profiles = spark.createDataFrame([(i, f"p{i}") for i in range(99, 105)], "id bigint, name string")
     rows = _drive(spark, os.path.join(run_folder, "a"), lambda src, ck: access.session_cells(
-        spark, src, cells, ck, GAP, id_slack=5, files_per_batch=1))
+        spark, src, cells, ck, GAP, files_per_batch=1))
     _drive(spark, os.path.join(run_folder, "b"), lambda src, ck: access.top_pages(
-        spark, src, profiles, top, ck, k=3, id_slack=5, files_per_batch=1))
+        spark, src, profiles, top, ck, k=3, files_per_batch=1))
     got = sorted(tuple(r) for r in access.read_user_sessions(spark, cells, GAP).collect())
     assert got == brute_sessions([(r[1], r[4]) for r in rows], GAP)
     visits = {}
@@ -103,7 +103,7 @@ def test_compacted_changelog_reads_the_same(spark, run_folder):
     runs = []
 
     def start(src, ck):
-        access.page_window_counts(spark, src, counts, ck, WIDTH, id_slack=5, files_per_batch=1)
+        access.page_window_counts(spark, src, counts, ck, WIDTH, files_per_batch=1)
         if not runs:                                   # compact after the first run only
             assert access.compact_changelog(spark, counts, "page_window_counts") is not None
         runs.append(1)
@@ -126,7 +126,7 @@ def test_continuous_query_processes_everything(spark, run_folder):
     rows = _rows()
     _land(spark, landing, rows[:25], "chunk=0")
     query = access.access_type_counts(spark, landing, counts, os.path.join(run_folder, "ck"),
-                                      id_slack=5, once=False)
+                                      once=False)
     try:
         query.processAllAvailable()
         _land(spark, landing, rows[25:] + rows[:3], "chunk=1")
@@ -146,7 +146,7 @@ def test_state_partitions_set_for_the_query_only(spark, run_folder):
     checkpoint = os.path.join(run_folder, "ck")
     _land(spark, os.path.join(run_folder, "landing"), _rows(), "chunk=0")
     access.access_type_counts(spark, os.path.join(run_folder, "landing"), counts, checkpoint,
-                              id_slack=5, state_partitions=3)
+                              state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     with open(os.path.join(checkpoint, "offsets", "0")) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()

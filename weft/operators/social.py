@@ -38,18 +38,23 @@ def _with_zero_counts(profiles: DataFrame, counts: DataFrame, count_cols: list[s
     return people.join(counts, "id", "inner").select("id", "name", *count_cols)
 
 
+def _folded(text: Column) -> Column:
+    """Lower case, with the letters that differ from their simple case folding mapped to it."""
+    return F.translate(F.lower(text), "ſµς", "sμσ")
+
+
 def profiles_by_nationality(profiles: DataFrame, value: str = "Belvan",
                             case_sensitive: bool = False) -> DataFrame:
     """``name, hobby`` of every profile whose nationality equals ``value``.
 
-    Without ``case_sensitive`` both sides are lower-cased; blanks stay
+    Without ``case_sensitive`` both sides are case-folded; blanks stay
     significant and NULL never matches.  Filter then project, one pass.
     """
     nat = F.col("nationality")
     if case_sensitive:
         cond = nat == F.lit(value)
     else:
-        cond = F.lower(nat) == F.lower(F.lit(value))
+        cond = _folded(nat) == _folded(F.lit(value))
     return profiles.where(cond).select("name", "hobby")
 
 

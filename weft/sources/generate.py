@@ -7,8 +7,7 @@ generating a billion rows is as parallel as the cluster.
 
 Categorical values (nationalities, hobbies, access types, description words)
 come from a ``vocab`` list; ``vocabulary`` derives such a list from an
-existing table with a Spark aggregation and hands it over only below a
-checked size bound.  Names are pronounceable letter strings built from the
+existing table, its most frequent values.  Names are pronounceable letter strings built from the
 hash.
 """
 
@@ -17,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VOCAB_LIMIT = 1000
 LETTERS_CONSONANT = "bcdfghjklmnprstvwz"
 LETTERS_VOWEL = "aeiou"
 
@@ -73,16 +71,10 @@ def sentence(seed: int, key: Column, tag: str, words: list, lo: int = 3, hi: int
     return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 20))
 
 
-def vocabulary(column: Column, df: DataFrame, limit: int = VOCAB_LIMIT) -> list | None:
-    """Distinct non-null values of ``column`` in ``df``, sorted, when at most ``limit``.
-
-    The bound is checked with a distributed count before anything reaches
-    the driver; ``None`` means the column has too many values to ship.
-    """
-    values = df.select(column.alias("v")).where(F.col("v").isNotNull()).distinct()
-    if values.limit(limit + 1).count() > limit:
-        return None
-    return sorted((r["v"] for r in values.collect()), key=str)
+def vocabulary(column: Column, df: DataFrame, size: int = 1000) -> list:
+    """The ``size`` most frequent non-null values of ``column`` in ``df``, sorted."""
+    values = df.select(column.alias("v")).where(F.col("v").isNotNull()).groupBy("v").count()
+    return sorted((r["v"] for r in values.orderBy(F.desc("count"), "v").limit(size).collect()), key=str)
 
 
 def _ids(spark: SparkSession, n: int, partitions: int | None) -> DataFrame:
@@ -146,15 +138,15 @@ def generate_spatial(spark: SparkSession, n_points: int, n_rects: int, seed: int
 
     A rectangle has a corner drawn uniformly and sides in ``[1, max_side]``
     (default a twentieth of the extent), clipped to the extent, so
-    ``x1 <= x2`` and ``y1 <= y2`` always hold.
+    ``1 <= x1 < x2 <= extent`` always holds, and the same for y.
     """
     side = int(max_side or max(1, extent // 20))
     k = F.col("_k")
     points = _ids(spark, n_points, partitions).select(
         uniform_int(seed, k, "x", 0, extent).alias("x"),
         uniform_int(seed, k, "y", 0, extent).alias("y"))
-    x1 = uniform_int(seed, k, "x1", 0, extent)
-    y1 = uniform_int(seed, k, "y1", 0, extent)
+    x1 = uniform_int(seed, k, "x1", 1, extent - 1)
+    y1 = uniform_int(seed, k, "y1", 1, extent - 1)
     rects = _ids(spark, n_rects, partitions).select(
         F.concat(F.lit("r"), k.cast("string")).alias("rect_id"),
         x1.alias("x1"), y1.alias("y1"),

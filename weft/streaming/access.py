@@ -1,19 +1,15 @@
 """Structured Streaming jobs over an access log that arrives as Parquet files.
 
-The source is a folder that keeps receiving access-log files, written in
-``access_id`` order.  Every job runs from a checkpoint folder, so it can be
+The source is a folder that keeps receiving access-log files.  Every job runs from a checkpoint folder, so it can be
 stopped and started again (or lose executors) without losing or repeating
 rows: Spark's checkpoint records which files each micro-batch read, its
 state store keeps the running aggregates, and every sink is idempotent per
 micro-batch id.
 
-Re-delivered copies of a visit share its ``access_id``.  They are dropped by
-streaming deduplication whose state is bounded by the id order: ``access_id``
-serves as the event time of a watermark that trails the largest id seen by
-``id_slack``, so only ids within that band are remembered.  Rows below the
-watermark are copies of visits already passed on (new ids only grow).  The
-*access time* is never used as a watermark, so visits whose time lies far in
-the past still count.
+Re-delivered copies of a visit share its ``access_id``.  The state store remembers
+every id that has passed, spread over the state partitions, so files may arrive in
+any order and a copy counts once however late it comes.  No watermark is used, so
+late visits always count.
 
 Aggregating jobs keep their running values in the state store and emit the
 keys a micro-batch changed (update mode) into a *changelog*: one folder per
@@ -36,9 +32,6 @@ from weft.functions.text import normalise_access_type
 from weft.operators.sessions import floor_to, sessions_from_cells
 from weft.session import list_dir, path_exists, path_join
 
-ID_TIME = "_id_time"
-DEFAULT_ID_SLACK = 1_000_000
-
 
 def access_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the access-log Parquet files of ``source`` in arrival order."""
@@ -48,11 +41,9 @@ def access_log_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def unique_visit_stream(stream: DataFrame, id_slack: int = DEFAULT_ID_SLACK) -> DataFrame:
+def unique_visit_stream(stream: DataFrame) -> DataFrame:
     """The stream without re-delivered copies (first arrival of each ``access_id``)."""
-    return (stream.withColumn(ID_TIME, F.timestamp_micros(F.col("access_id")))
-            .withWatermark(ID_TIME, f"{int(id_slack)} microseconds")
-            .dropDuplicates(["access_id", ID_TIME]))
+    return stream.dropDuplicates(["access_id"])
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter,
@@ -169,16 +160,15 @@ def compact_changelog(spark: SparkSession, path: str, kind: str) -> int | None:
 # -- deduplicated visit table ---------------------------------------------------
 
 def dedup_access(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 id_slack: int = DEFAULT_ID_SLACK, files_per_batch: int | None = None,
-                 once: bool = True,
+                 files_per_batch: int | None = None, once: bool = True,
                  state_partitions: int | None = None) -> StreamingQuery:
     """Append every visit once to the Parquet table ``table``.
 
     The file sink commits each micro-batch through its metadata log, so the
     table never shows a partly written batch nor a batch twice.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
-    writer = (visits.drop(ID_TIME).writeStream.format("parquet").option("path", table)
+    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
+    writer = (visits.writeStream.format("parquet").option("path", table)
               .outputMode("append"))
     return run_stream(writer, checkpoint, once, spark, state_partitions)
 
@@ -191,7 +181,7 @@ def read_dedup_access(spark: SparkSession, table: str) -> DataFrame:
 # -- counts per tumbling window of access time ------------------------------------
 
 def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                       width: int = 10000, id_slack: int = DEFAULT_ID_SLACK,
+                       width: int = 10000,
                        files_per_batch: int | None = None, once: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Visits per ``(window_start, what_page)``, ``window_start`` a multiple of ``width``.
@@ -199,7 +189,7 @@ def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpo
     No watermark on access time: a window stays open for late visits, so
     the state holds one count per occupied window and page.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
+    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
     counts = (visits.groupBy(floor_to(F.col("access_time"), width).alias("window_start"),
                              "what_page")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -215,11 +205,10 @@ def read_page_window_counts(spark: SparkSession, changelog: str) -> DataFrame:
 # -- counts per access type -------------------------------------------------------
 
 def access_type_counts(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                       id_slack: int = DEFAULT_ID_SLACK, files_per_batch: int | None = None,
-                       once: bool = True,
+                       files_per_batch: int | None = None, once: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Running visits per trimmed, lower-cased access type (NULL its own group)."""
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
+    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
     counts = (visits.groupBy(normalise_access_type(F.col("access_type")).alias("access_type"))
               .agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
@@ -234,7 +223,7 @@ def read_access_type_counts(spark: SparkSession, changelog: str) -> DataFrame:
 # -- sessions ---------------------------------------------------------------------
 
 def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                  gap: int = 1000, id_slack: int = DEFAULT_ID_SLACK,
+                  gap: int = 1000,
                   files_per_batch: int | None = None, once: bool = True,
                   state_partitions: int | None = None) -> StreamingQuery:
     """Keep each visitor's visits folded into ``gap``-wide time cells.
@@ -243,7 +232,7 @@ def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint:
     occupied cell however visits arrive; ``read_user_sessions`` chains the
     cells into sessions.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
+    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
     cells = (visits.groupBy("by_who", floor_to(F.col("access_time"), gap).alias("cell"))
              .agg(F.min("access_time").alias("lo"), F.max("access_time").alias("hi"),
                   F.count(F.lit(1)).alias("n")))
@@ -275,7 +264,7 @@ def _top_candidates(profiles: DataFrame, changed: DataFrame, previous: DataFrame
 
 
 def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog: str,
-              checkpoint: str, k: int = 10, id_slack: int = DEFAULT_ID_SLACK,
+              checkpoint: str, k: int = 10,
               files_per_batch: int | None = None, once: bool = True,
               state_partitions: int | None = None) -> StreamingQuery:
     """Keep the ``k`` most visited profile pages current as visits stream in.
@@ -285,7 +274,7 @@ def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog:
     the new top under its batch id.  Before any visit the top is the ``k``
     smallest profile ids with count 0.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch), id_slack)
+    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
     counts = visits.groupBy("what_page").agg(F.count(F.lit(1)).alias("n"))
     people = profiles.select("id", "name")
     initial = (people.orderBy("id").limit(k)
