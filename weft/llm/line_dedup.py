@@ -25,7 +25,8 @@ def _segments(size: Column, parts: int) -> list[tuple[Column, Column]]:
 
 
 def segment_keys(line: Column, edits: int) -> Column:
-    """Array of (key, listed): a line's own segments, and the substrings it asks with.
+    """Array of (key, listed): a line's own segments, and the substrings it asks with.  Where a
+    substring would not fit the line, the entry is null.
 
     The line asks for lines up to ``edits`` characters shorter.  Where it asks for its own
     length at a segment's own place, the listed entry serves for both.
@@ -39,7 +40,7 @@ def segment_keys(line: Column, edits: int) -> Column:
                 key = F.xxhash64(size - shorter, F.lit(i), F.substring(line, at, length.cast("int")))
                 keys.append(F.when((at >= 1) & (at + length - 1 <= size), F.struct(
                     key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("listed"))))
-    return F.filter(F.array(*keys), lambda x: x.isNotNull())
+    return F.array(*keys)
 
 
 def letter_counts(line: Column) -> Column:
@@ -63,7 +64,7 @@ def _count_gap(a: Column, b: Column) -> Column:
 def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of ids of lines that may be within ``edits``; ``lines`` has ``id, letters,
     keys``."""
-    keyed = lines.select("id", "letters", F.explode("keys").alias("k")).select(
+    keyed = lines.select("id", "letters", F.explode("keys").alias("k")).where("k IS NOT NULL").select(
         "id", "letters", F.col("k.key").alias("key"), F.col("k.listed").alias("listed"))
     a, b = keyed.alias("a"), keyed.alias("b")
     return a.join(b, (F.col("a.key") == F.col("b.key")) & F.col("a.listed")
