@@ -10,6 +10,7 @@ be missed (``MISSED``), whatever the number of dimensions.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -52,6 +53,7 @@ def plan_cells(vectors: int, least_cosine: float) -> tuple[int, int]:
     return size, math.ceil(math.log(MISSED) / math.log1p(-together))
 
 
+@functools.cache
 def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((dimensions, count))
 
