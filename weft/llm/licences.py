@@ -77,19 +77,16 @@ def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     ``known`` has ``digest, licence`` (see ``known_digests``).  Returns one row per
     input row: ``doc_id, digest`` of the whole canonical text, ``licence`` if that is known,
     and ``notices``, the licences whose text stands on a line of its own, sorted.  Null and
-    empty texts match nothing.  Rows that repeat an id share what any of them holds; rows
-    without an id match nothing.
+    empty texts match nothing.  Rows that repeat an id share their notices; rows without an
+    id have none.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    parts = texts.select(
-        "doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest"), F.lit(True).alias("whole")
-    ).union(texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
-        "doc_id", F.sha2(canonical(F.col("line")), 256), F.lit(False)))
-    found = parts.join(known, "digest").groupBy("doc_id").agg(
-        F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
-        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"))
-    return texts.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(
-        found, "doc_id", "left").select(
+    lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
+        "doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest"))
+    notices = lines.join(known, "digest").groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("licence")).alias("notices"))
+    whole = texts.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    return whole.join(known, "digest", "left").join(notices, "doc_id", "left").select(
         "doc_id", "digest", "licence",
         F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
