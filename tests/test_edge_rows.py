@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from weft import schemas
 from weft.operators import social
 from weft.sources import generate, lines
@@ -45,3 +47,46 @@ def test_nationality_ignores_case_of_special_letters(spark):
     rows = [("Al", "Belſan", "chess"), ("Bo", "BELSAN", "golf"), ("Cy", " belsan", "tennis")]
     profiles = spark.createDataFrame(rows, "name string, nationality string, hobby string")
     assert sorted(r["name"] for r in social.profiles_by_nationality(profiles, "belsan").collect()) == ["Al", "Bo"]
+
+
+def test_interrupted_ingest_restarts(spark, sf_dir, tmp_path):
+    from weft.plans.common import RunFolder
+    from weft.plans.social import run_access_log_ingest
+    (tmp_path / "visits" / "v-000001").mkdir(parents=True)  # left by a write that was cut short
+    out = RunFolder(spark, "ingest", str(tmp_path))
+    first = run_access_log_ingest(spark, sf_dir, out).count()
+    assert first > 0 and run_access_log_ingest(spark, sf_dir, out).count() == first
+
+
+def test_json_maps_keep_the_text_of_values(spark):
+    # Made-up objects: one with awkward values and a repeated field, one malformed.
+    text = ["{", '"a": 12.340, "b": "x: 1, {2} \\"3\\" ",', '"c": null, "d": true, "e": "",', '"a": -7.50E3', "}",
+            "{", '"a": oops', "}"]
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(text, 1)],
+                                 "file string, line_no long, text string")
+    good, bad = lines.parse_json_maps(lines.json_objects(rows))
+    assert [(r["line_no"], r["fields"]) for r in good.collect()] == [
+        (1, {"a": "-7.50E3", "b": 'x: 1, {2} "3" ', "c": None, "d": "true", "e": ""})]
+    assert [r["line_no"] for r in bad.collect()] == [6]
+
+
+def test_exported_lines_are_one_per_profile(spark, tmp_path):
+    from weft.plans.files import export_profiles
+    rows = spark.createDataFrame([(1, "two\nlines", None, 1, "x"), (2, "b", "c", None, "y")], schemas.PROFILES)
+    got = {r["line"] for r in export_profiles(rows, str(tmp_path / "csv")).collect()}
+    assert got == {'1,"two\nlines",,1,x', "2,b,c,,y"}
+
+
+def test_long_award_year_of_digits_is_no_problem(spark):
+    from weft.operators.documents import bad_award_years
+    rows = spark.createDataFrame([("1", [("a", "99999999999", "b"), ("a", "19x", "b"), ("a", None, "b")])],
+                                 "id string, awards array<struct<award:string,year:string,by:string>>")
+    assert [r["year"] for r in bad_award_years(rows).collect()] == ["19x"]
+
+
+def test_nested_field_of_a_missing_document(spark):
+    from weft.operators.documents import set_field
+    rows = spark.createDataFrame([("1", None), ("2", ("a", "b")), ("3", None)],
+                                 "id string, name struct<first:string,aka:string>")
+    got = set_field(rows, F.col("id") < "3", "name.aka", F.lit("z")).collect()
+    assert [r["name"] and tuple(r["name"]) for r in sorted(got)] == [(None, "z"), ("a", "z"), None]

@@ -182,18 +182,22 @@ def test_regex_find_is_unanchored(spark, sf_dir):
 
 def test_kmeans_job_resumes_to_the_same_answer(spark, sf_dir, tmp_path):
     from weft.plans import clustering as jobs
+    from weft.sources.snapshots import read_current
     points = read_table(spark, sf_dir, "points")
     init = read_table(spark, sf_dir, "centroids")
     whole = jobs.kmeans_job(points, init, str(tmp_path / "whole")).collect()
     stopped = str(tmp_path / "stopped")
     jobs.kmeans_job(points, init, stopped, stop_after=2)
     assert not os.path.exists(os.path.join(stopped, "labelled"))
+    # What saves that were cut short leave behind.
+    os.makedirs(os.path.join(stopped, "centroids", "iteration-0003"))
+    os.makedirs(os.path.join(stopped, "labelled", "v-000001"))
     resumed = jobs.kmeans_job(points, init, stopped).collect()
     a = sorted((r["cluster_id"], r["center"][0], r["center"][1], r["iteration"]) for r in whole)
     b = sorted((r["cluster_id"], r["center"][0], r["center"][1], r["iteration"]) for r in resumed)
     assert [(c, i) for c, _, _, i in a] == [(c, i) for c, _, _, i in b]
     assert all(abs(p[1] - q[1]) < 1e-9 and abs(p[2] - q[2]) < 1e-9 for p, q in zip(a, b))
-    labels = spark.read.parquet(os.path.join(stopped, "labelled"))
+    labels = read_current(spark, os.path.join(stopped, "labelled"))
     assert labels.count() == points.count()
 
 

@@ -26,6 +26,11 @@ def award_year(year_text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_ID), trimmed.try_cast("int"))
 
 
+def is_bad_year(year_text: Column) -> Column:
+    """Whether a stored award year is not all digits (NULL is no bad year)."""
+    return F.coalesce(~F.trim(year_text).rlike(DECIMAL_ID), F.lit(False))
+
+
 def typed_awards(awards: Column) -> Column:
     """Awards with integer years; element order kept, NULL and empty lists kept."""
     return F.transform(awards, lambda a: F.struct(a["award"].alias("award"),

@@ -1,6 +1,7 @@
 """Lloyd's k-means over a table of 2-D points.
 
-Each step is one Spark job over the (persisted) points: every point picks
+Equal points are counted once before the first step.  Each step is one Spark
+job over these (persisted) distinct points: every point picks
 its nearest centroid with a single built-in expression (the minimum of
 ``struct(squared distance, cluster_id)`` over the k centroids, so ties go to
 the smaller id), and one aggregation with map-side partial sums produces the
@@ -44,6 +45,11 @@ def as_points(points: DataFrame) -> DataFrame:
     return points.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
 
 
+def distinct_points(points: DataFrame) -> DataFrame:
+    """``x, y, n``: every position with the number of points there."""
+    return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
+
+
 def collect_centroids(centroids: DataFrame) -> Centroids:
     """The (small) centroid table as a sorted list of ``(id, x, y)``."""
     rows = centroids.select("cluster_id", "center").collect()
@@ -99,12 +105,17 @@ def nearest(cents: Centroids, x: Column | None = None, y: Column | None = None,
 
 
 def step(points: DataFrame, cents: Centroids) -> Centroids:
-    """One Lloyd step on double points; returns the surviving new centroids."""
+    """One Lloyd step; returns the surviving new centroids.
+
+    ``points`` has ``x, y`` and, if rows stand for several points, their number ``n``.
+    """
     if not cents:
         return []
-    assigned = points.select(nearest(cents)["cid"].alias("cid"), "x", "y")
+    n = F.col("n") if "n" in points.columns else F.lit(1)
+    assigned = points.select(nearest(cents)["cid"].alias("cid"), "x", "y", n.alias("n"))
     sums = (assigned.groupBy("cid")
-            .agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
+            .agg(F.sum(F.col("x") * F.col("n")).alias("sx"),
+                 F.sum(F.col("y") * F.col("n")).alias("sy"), F.sum("n").alias("n"))
             .collect())
     return sorted((int(r["cid"]), r["sx"] / r["n"], r["sy"] / r["n"]) for r in sums)
 
@@ -120,11 +131,11 @@ def run(points: DataFrame, init: Centroids, max_iter: int, tol: float | None,
     """Iterate from ``init``: exactly ``max_iter`` steps when ``tol`` is None,
     else until every surviving centroid moved at most ``tol``.
 
-    The points are persisted for the loop and released afterwards.
+    The distinct points are persisted for the loop and released afterwards.
     ``on_step(iteration, centroids)`` is called after each step (used to
     save progress).
     """
-    pts = as_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = distinct_points(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cents = list(init)
         result = KMeansRun(cents, start_iteration)
@@ -148,7 +159,7 @@ def run(points: DataFrame, init: Centroids, max_iter: int, tol: float | None,
 
 def kmeans_step(points: DataFrame, init: DataFrame) -> DataFrame:
     """``cluster_id, center`` after one step from the centroid table ``init``."""
-    cents = step(as_points(points), collect_centroids(init))
+    cents = step(points, collect_centroids(init))
     return centroid_frame(points.sparkSession, cents)
 
 

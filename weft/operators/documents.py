@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weft.functions.documents import award_year, id_order_key, is_true, typed_awards, utc_year
+from weft.functions.documents import id_order_key, is_bad_year, is_true, typed_awards, utc_year
 from weft.functions.order import with_position
 from weft.functions.text import words
 
@@ -32,7 +32,7 @@ def load_people(raw: DataFrame) -> DataFrame:
 def bad_award_years(raw: DataFrame) -> DataFrame:
     """``id, year``: stored award years that are not numbers (NULL years excluded)."""
     elems = raw.select("id", F.explode("awards").alias("a"))
-    return (elems.where(F.col("a.year").isNotNull() & award_year(F.col("a.year")).isNull())
+    return (elems.where(is_bad_year(F.col("a.year")))
             .select("id", F.col("a.year").alias("year")))
 
 
@@ -289,23 +289,45 @@ def push_element(docs: DataFrame, predicate: Column, array: str, value,
 def set_field(docs: DataFrame, predicate: Column, field: str, value: Column,
               first: bool = False) -> DataFrame:
     """Set ``field`` to ``value`` where the predicate holds (with ``first``, only
-    in the first match in id order), NULL (or unchanged) elsewhere."""
+    in the first match in id order), NULL (or unchanged) elsewhere.
+
+    ``field`` may be a path into embedded documents, such as ``name.aka``.  Its last
+    part has to exist; an embedded document that is NULL gets NULL in its other fields.
+    """
     if first:
         predicate = only_first(docs, predicate)
+    field, *path = field.split(".")
+    if path:
+        value = _with_value(F.col(field), docs.schema[field].dataType, path, value)
     current = F.col(field) if field in docs.columns else F.lit(None).cast(
         value_type(docs, value))
     return docs.withColumn(field, F.when(is_true(predicate), value).otherwise(current))
 
 
+def _with_value(document: Column, type_: T.DataType, path: list[str], value: Column) -> Column:
+    """``document`` with the field at ``path`` replaced."""
+    if not path:
+        return value.cast(type_)
+    if not isinstance(type_, T.StructType) or path[0] not in type_.names:
+        raise ValueError(f"no field {path[0]!r} in {type_.simpleString()}")
+    return F.struct(*[
+        (_with_value(document[f.name], f.dataType, path[1:], value) if f.name == path[0]
+         else document[f.name]).alias(f.name) for f in type_.fields])
+
+
 def value_type(docs: DataFrame, value: Column):
     return docs.limit(0).select(value.alias("v")).schema["v"].dataType
 
 
-def update_first_element(docs: DataFrame, array: str, match, field: str, value) -> DataFrame:
-    """Set ``field`` in the first element of ``array`` meeting ``match`` only."""
+def update_first_element(docs: DataFrame, array: str, match, field: str, value,
+                         predicate: Column | None = None) -> DataFrame:
+    """Set ``field`` in the first element of ``array`` meeting ``match`` only, in all documents
+    or in those for which ``predicate`` holds."""
     idx = F.array_position(F.transform(array, lambda e: is_true(match(e))), F.lit(True))
     updated = F.transform(array, lambda e, i: F.when(i + 1 == idx, e.withField(field, F.lit(value)))
                           .otherwise(e))
+    if predicate is not None:
+        updated = F.when(is_true(predicate), updated).otherwise(F.col(array))
     return docs.withColumn(array, updated)
 
 
@@ -355,8 +377,8 @@ def validate_documents(raw: DataFrame) -> DataFrame:
     award_rows = elems.select(
         "id",
         F.when(year.isNull(), F.lit("missing_year"))
-        .when(award_year(year).isNull(), F.lit("bad_award_year")).alias("problem"),
-        F.when(year.isNotNull() & award_year(year).isNull(), year).alias("detail"))
+        .when(is_bad_year(year), F.lit("bad_award_year")).alias("problem"),
+        F.when(is_bad_year(year), year).alias("detail"))
     doc_rows = raw.select("id", F.explode(F.array(
         F.when(F.col("death") < F.col("birth"), F.lit("death_before_birth")),
         F.when(F.col("name").isNull(), F.lit("missing_name")))).alias("problem"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import clustering as km
 from weft.plans.common import RunFolder, load
-from weft.sources.centroids import (iteration_dir, load_flags, save_centroids,
+from weft.sources.centroids import (load_flags, new_iteration_dir, save_centroids,
                                     saved_iterations)
 from weft.sources.lines import lines_under, parse_centroids
 from weft.sources.writers import write_once, write_table
@@ -180,13 +180,10 @@ def kmeans_job(points: DataFrame, init: DataFrame, out_dir: str, max_iter: int =
     """
     spark = points.sparkSession
     saved = f"{out_dir.rstrip('/')}/centroids"
-    done = saved_iterations(spark, saved)
-    if not done:
-        seeds = km.collect_centroids(init)
-        save_centroids(spark, seeds, iteration_dir(saved, 0))
-        done = [0]
-    last = done[-1]
-    rows = load_flags(spark, iteration_dir(saved, last))
+    if not saved_iterations(spark, saved):
+        save_centroids(spark, km.collect_centroids(init), new_iteration_dir(spark, saved, 0))
+    last, path = max(saved_iterations(spark, saved).items())
+    rows = load_flags(spark, path)
     cents = [(c, x, y) for c, x, y, _ in rows]
     finished = last >= max_iter or (last > 0 and all(f == "True" for *_, f in rows))
     if not finished:
@@ -196,7 +193,7 @@ def kmeans_job(points: DataFrame, init: DataFrame, out_dir: str, max_iter: int =
         def on_step(it, new):
             moved = km.shifts(previous["cents"], new)
             flagged = [(c, x, y, str(moved[c] <= tol)) for c, x, y in new]
-            save_centroids(spark, flagged, iteration_dir(saved, it))
+            save_centroids(spark, flagged, new_iteration_dir(spark, saved, it))
             previous["cents"] = new
 
         result = km.run(points, cents, limit, tol, on_step=on_step, start_iteration=last)

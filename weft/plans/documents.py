@@ -279,12 +279,49 @@ def run_update_first_award(spark: SparkSession, folder: str, by: str = "Guild of
     return updated.select("id", "awards")
 
 
+SET_NESTED_FIELD_SQL = """
+SELECT id, CASE WHEN title = 'Lecturer' THEN {'first': name.first, 'aka': 'Lex', 'last': name.last}
+                ELSE name END AS name
+FROM people
+"""
+
+
+def run_set_nested_field(spark: SparkSession, folder: str, path: str = "name.aka",
+                         value: str = "Lex", out: RunFolder | None = None) -> DataFrame:
+    """Set the alias in the name of every lecturer; writes the new collection."""
+    out = out or RunFolder(spark, "set_nested_field")
+    updated = docs_ops.set_field(people(spark, folder), F.col("title") == "Lecturer", path,
+                                 F.lit(value))
+    return write_table(updated, out.path("people")).select("id", "name")
+
+
+UPDATE_AWARD_OF_DOCUMENT_SQL = f"""
+WITH t AS (SELECT id, title, list_transform(awards, lambda a: {{'award': a.award,
+             'year': {_year('a.year')}, 'by': a.by}}) AS aw FROM people)
+SELECT id, CASE WHEN title = 'Professor' THEN list_transform(aw, lambda a, i:
+         CASE WHEN i = list_position(list_transform(aw, lambda b: coalesce(b.by = 'Guild of Computing',
+                                                                      false)), true)
+              THEN {{'award': a.award, 'year': 1965, 'by': a.by}} ELSE a END) ELSE aw END AS awards
+FROM t
+"""
+
+
+def run_update_award_of_document(spark: SparkSession, folder: str, by: str = "Guild of Computing",
+                                 year: int = 1965, out: RunFolder | None = None) -> DataFrame:
+    """Correct the year of professors' first award given by ``by``; writes the new collection."""
+    out = out or RunFolder(spark, "update_award_of_document")
+    updated = docs_ops.update_first_element(
+        people(spark, folder), "awards", lambda a: a["by"] == F.lit(by), "year", year,
+        predicate=F.col("title") == "Professor")
+    return write_table(updated, out.path("people")).select("id", "awards")
+
+
 VALIDATE_PEOPLE_DOCUMENTS_SQL = f"""
 SELECT DISTINCT id, problem, detail FROM (
   SELECT id, CASE WHEN a.year IS NULL THEN 'missing_year' ELSE 'bad_award_year' END AS problem,
          a.year AS detail
   FROM (SELECT id, unnest(awards) AS a FROM people) u
-  WHERE a.year IS NULL OR {_year('a.year')} IS NULL
+  WHERE a.year IS NULL OR NOT regexp_full_match(trim(a.year), '[0-9]+')
   UNION ALL SELECT id, 'death_before_birth', NULL FROM people WHERE death < birth
   UNION ALL SELECT id, 'missing_name', NULL FROM people WHERE name IS NULL) p
 """

@@ -1,8 +1,9 @@
 """Centroid tables as ``id:x,y[,extra]`` text lines.
 
 Saved iterations live in ``<folder>/iteration-NNNN``; a folder counts as
-saved once Spark has committed it (``_SUCCESS``), so an interrupted save is
-simply not seen when resuming.
+saved once Spark has committed it (``_SUCCESS``).  A save that was interrupted
+is not seen when resuming, and the next attempt at the same iteration goes to
+``iteration-NNNN-2`` and so on.
 """
 
 from __future__ import annotations
@@ -14,8 +15,14 @@ from weft.sources.lines import parse_centroids
 from weft.sources.readers import read_lines
 
 
-def iteration_dir(folder: str, iteration: int) -> str:
-    return path_join(folder, f"iteration-{iteration:04d}")
+def new_iteration_dir(spark: SparkSession, folder: str, iteration: int) -> str:
+    """A folder for ``iteration`` that no earlier attempt has used."""
+    first = path = path_join(folder, f"iteration-{iteration:04d}")
+    attempt = 1
+    while path_exists(spark, path):
+        attempt += 1
+        path = f"{first}-{attempt}"
+    return path
 
 
 def save_centroids(spark: SparkSession, rows: list[tuple], path: str) -> None:
@@ -48,11 +55,11 @@ def load_flags(spark: SparkSession, path: str) -> list[tuple[int, float, float,
     return sorted(out)
 
 
-def saved_iterations(spark: SparkSession, folder: str) -> list[int]:
-    """Committed iteration numbers under ``folder``, ascending."""
-    done = []
+def saved_iterations(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Committed iterations under ``folder``: number to path."""
+    done = {}
     for name in list_dir(spark, folder):
         if name.startswith("iteration-") and path_exists(
                 spark, path_join(folder, name, "_SUCCESS")):
-            done.append(int(name.split("-")[1]))
-    return sorted(done)
+            done[int(name.split("-")[1])] = path_join(folder, name)
+    return done

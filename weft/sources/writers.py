@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import csv_line
-from weft.session import path_exists, path_join
+from weft.sources.snapshots import commit_snapshot, current_version, read_current
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -59,18 +59,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table unless a complete one is already there.
+    """Write a snapshot of the table at ``path`` unless a complete one is already there.
 
-    A folder holding ``_SUCCESS`` is a committed earlier run of the same
-    step, so running a job twice leaves its outputs unchanged.  A folder
-    without it is an interrupted write; it is reported rather than removed.
+    Running a job twice thus leaves its outputs unchanged.  What an
+    interrupted write left behind is passed over, and the next attempt goes
+    to a folder of its own (see ``weft.sources.snapshots``).
     """
-    spark = df.sparkSession
-    if path_exists(spark, path_join(path, "_SUCCESS")):
-        return spark.read.parquet(path)
-    if path_exists(spark, path):
-        raise RuntimeError(f"{path} holds an incomplete write; choose another output folder")
-    return write_table(df, path)
+    if current_version(df.sparkSession, path) is None:
+        return commit_snapshot(df, path)
+    return read_current(df.sparkSession, path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
