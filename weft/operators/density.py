@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.grid import cell_of, in_extent, neighbour_count, neighbours
+from weft.operators.groups import components
+from weft.sources.writers import save
 
 
 def cell_counts(points: DataFrame, cell_size: int = 20, extent: int = 10000) -> DataFrame:
@@ -79,3 +81,28 @@ def hotspot_report(density: DataFrame, k: int = 100, cells_per_side: int = 500)
             .agg(F.sort_array(F.collect_list(F.struct("neighbor", "neighbor_density")))
                  .alias("neighbors"))
             .select(F.col("rank").cast("int").alias("rank"), "cell", "density", "neighbors"))
+
+
+def hotspot_regions(points: DataFrame, factor: int = 5, cell_size: int = 20,
+                    extent: int = 10000) -> DataFrame:
+    """Neighbouring crowded cells joined into regions, named by their smallest cell.
+
+    A cell is crowded when it holds more than ``factor`` times the mean over the whole grid.
+    Returns ``region, n_cells, n_points`` and the bounding box ``x1, y1, x2, y2`` of the points.
+    """
+    side = extent // cell_size
+    x, y = F.col("x"), F.col("y")
+    cells = save(points.where(in_extent(x, y, extent)).groupBy(
+        cell_of(x, y, cell_size, extent).alias("cell")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("x1"), F.min("y").alias("y1"),
+        F.max("x").alias("x2"), F.max("y").alias("y2")), "grid-cells")
+    total = cells.agg(F.sum("n")).scalar()
+    crowded = save(cells.where(F.col("n") * (side * side) > total * factor), "crowded-cells")
+    pairs = crowded.select(F.col("cell").alias("a"), F.explode(neighbours(F.col("cell"), side)).alias("cell"))
+    edges = pairs.join(crowded.select("cell"), "cell").select(
+        F.col("a").cast("bigint"), F.col("cell").cast("bigint").alias("b"))
+    return (crowded.join(components(edges, "regions"), F.col("cell") == F.col("id"), "left")
+            .groupBy(F.coalesce("component_id", "cell").cast("int").alias("region"))
+            .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("n").alias("n_points"),
+                 *[f(c).cast("bigint").alias(c) for f, c in
+                   ((F.min, "x1"), (F.min, "y1"), (F.max, "x2"), (F.max, "y2"))]))

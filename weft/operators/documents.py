@@ -385,3 +385,45 @@ def validate_documents(raw: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("detail"))
     return (award_rows.unionByName(doc_rows).where(F.col("problem").isNotNull())
             .distinct())
+
+
+def relational_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Person documents as flat tables: persons, contributions and awards.
+
+    List elements carry their position ``pos`` from 1, and nothing in them is changed.  The
+    persons table keeps the length of each list (NULL for a NULL list) and, in ``null_awards``,
+    the positions of awards that are NULL themselves.
+    """
+    sizes = [F.when(F.col(name).isNotNull(), F.size(name)).alias(f"n_{name}")
+             for name in ("contribs", "awards")]
+    absent = F.filter(F.transform("awards", lambda a, i: F.when(a.isNull(), i + 1)),
+                      lambda i: i.isNotNull())
+    persons = docs.select("id", "name.*", *[c for c in docs.columns
+                                            if c not in ("id", "name", "contribs", "awards")],
+                          F.col("name").isNotNull().alias("has_name"), *sizes,
+                          absent.alias("null_awards"))
+    contributions = docs.select("id", F.posexplode("contribs").alias("pos", "contrib")).withColumn(
+        "pos", F.col("pos") + 1)
+    awards = docs.select("id", F.posexplode("awards").alias("pos", "a")).select(
+        "id", (F.col("pos") + 1).alias("pos"), "a.award", "a.year", "a.by")
+    return persons, contributions, awards
+
+
+def documents_from_tables(persons: DataFrame, contributions: DataFrame,
+                          awards: DataFrame) -> DataFrame:
+    """The person documents that ``relational_tables`` made its tables from."""
+    lists = contributions.groupBy("id").agg(F.array_sort(F.collect_list(
+        F.struct("pos", "contrib"))).alias("c"))
+    given = awards.groupBy("id").agg(F.array_sort(F.collect_list(
+        F.struct("pos", F.struct("award", "year", "by").alias("a")))).alias("a"))
+    rows = persons.join(lists, "id", "left").join(given, "id", "left")
+    contribs = F.when(F.col("n_contribs") > 0, F.transform("c", lambda e: e["contrib"])).when(
+        F.col("n_contribs") == 0, F.array().cast("array<string>"))
+    kept = F.transform("a", lambda e: F.when(~F.array_contains("null_awards", e["pos"]), e["a"]))
+    year = awards.schema["year"].dataType.simpleString()
+    no_awards = F.array().cast(f"array<struct<award:string,year:{year},by:string>>")
+    name_fields = persons.columns[1:persons.columns.index("title")]
+    return rows.select(
+        "id", F.when(F.col("has_name"), F.struct(*name_fields)).alias("name"), "title", "birth",
+        "death", contribs.alias("contribs"),
+        F.when(F.col("n_awards") > 0, kept).when(F.col("n_awards") == 0, no_awards).alias("awards"))

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.operators.groups import join_groups, ordered_blocks
+from weft.sources.writers import save
+
 MONEY = "decimal(12,2)"
 SUM_MONEY = "decimal(22,2)"
 
@@ -76,3 +79,38 @@ def spend_by_country(tx: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum("n").alias("n_transactions"),
         F.sum("s").cast(SUM_MONEY).alias("sum_total"),
         F.count(F.lit(1)).alias("n_customers"))
+
+
+def customer_spend_ranking(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer's spend, its rank within the country and its share of the country's spend.
+
+    Equal sums share a rank; customers without purchases have spent 0.00.  Ranks are found for
+    the distinct sums of a country, cut into blocks, so no task orders a whole country.
+    """
+    per_customer = tx.groupBy(F.col("cust_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").cast(SUM_MONEY).alias("s"))
+    spend = save(customers.select("id", "name", "country_code").join(per_customer, "id", "left").select(
+        "id", "name", "country_code", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_transactions"),
+        F.coalesce("s", F.lit(0).cast(SUM_MONEY)).alias("sum_total")).withColumn(
+        "place", F.concat_ws(" ", "sum_total", "country_code")), "customer-spend")
+
+    sums = ordered_blocks(spend.groupBy("place", "country_code", "sum_total").agg(
+        F.count(F.lit(1)).alias("customers")), "country_code", F.desc("sum_total"), job="country-sums")
+    earlier = Window.partitionBy("country_code").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = sums.groupBy("country_code", "block").agg(
+        F.sum("customers").alias("n"),
+        F.sum(F.col("sum_total") * F.col("customers")).alias("spent")).select(
+        F.col("country_code").alias("country"), F.col("block").alias("own"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("above"),
+        F.sum("spent").over(Window.partitionBy("country_code")).alias("country_total"))
+    higher = Window.partitionBy("country_code", "block").orderBy(F.desc("sum_total")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = sums.withColumn("higher", F.coalesce(F.sum("customers").over(higher), F.lit(0))).join(
+        blocks, F.col("country_code").eqNullSafe(F.col("country")) & (F.col("block") == F.col("own"))
+    ).select("place", "customers", (F.col("above") + F.col("higher") + 1).alias("country_rank"),
+             "country_total")
+    return join_groups(spend, ranks, "place", "customers", spend.count()).select(
+        "id", "name", "country_code", "n_transactions", "sum_total", "country_rank",
+        F.when(F.col("country_total") != 0, F.col("sum_total").cast("double")
+               / F.col("country_total").cast("double")).alias("country_share"))

@@ -106,3 +106,9 @@ def run_density_hotspot_report(spark: SparkSession, folder: str, k: int = 100,
         "%d\t%d\t%s\t%s", "rank", "cell", F.col("density").cast("string"), neighbours)
         .alias("line")), out.path("report"))
     return report
+
+
+def run_hotspot_regions(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
+    """Neighbouring crowded cells joined into regions, with points and bounding box."""
+    (points,) = load(spark, folder, "points")
+    return dens.hotspot_regions(points, factor)

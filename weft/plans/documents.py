@@ -346,3 +346,20 @@ def upsert_into(folder: str, batch: DataFrame) -> DataFrame:
     from weft.sources.snapshots import commit_snapshot, read_current
     spark = batch.sparkSession
     return commit_snapshot(docs_ops.upsert_documents(read_current(spark, folder), batch), folder)
+
+
+PEOPLE_RELATIONAL_EXPORT_SQL = """
+WITH e AS (SELECT id, unnest(awards) AS a, generate_subscripts(awards, 1) AS pos FROM people)
+SELECT id, pos, a.award, a.year, a.by FROM e
+"""
+
+
+def run_people_relational_export(spark: SparkSession, folder: str,
+                                 out: RunFolder | None = None) -> DataFrame:
+    """Person documents as flat tables of persons, contributions and awards; returns the awards."""
+    (people_table,) = load(spark, folder, "people")
+    out = out or RunFolder(spark, "people_relational_export")
+    persons, contributions, awards = docs_ops.relational_tables(people_table)
+    write_table(persons, out.path("persons"))
+    write_table(contributions, out.path("contributions"))
+    return write_table(awards, out.path("awards"))

@@ -97,3 +97,23 @@ def run_transaction_workflow(spark: SparkSession, folder: str,
     t6 = write_table(tx_ops.low_value_customers(t1, "200.00", "600.00", 3), out.path("t6_table"))
     write_delimited(t6, out.path("t6"), header=True)
     return t6
+
+
+CUSTOMER_SPEND_RANKING_SQL = """
+WITH s AS (
+  SELECT c.id, c.name, c.country_code, count(t.trans_id) AS n_transactions,
+         CAST(coalesce(sum(t.total), 0) AS DECIMAL(22,2)) AS sum_total
+  FROM customers c LEFT JOIN transactions t ON t.cust_id = c.id
+  GROUP BY c.id, c.name, c.country_code)
+SELECT *, rank() OVER (PARTITION BY country_code ORDER BY sum_total DESC) AS country_rank,
+       CAST(sum_total AS DOUBLE)
+         / nullif(CAST(sum(sum_total) OVER (PARTITION BY country_code) AS DOUBLE), 0)
+         AS country_share
+FROM s
+"""
+
+
+def run_customer_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers ranked by spend within their country, with their share of its spend."""
+    tx, customers = load(spark, folder, "transactions", "customers")
+    return tx_ops.customer_spend_ranking(tx, customers)
