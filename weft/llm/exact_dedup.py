@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.shared import join_groups, save
+from weft.operators.groups import join_groups
+from weft.sources.writers import save
 
 
 class Node:

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.shared import bloom_blocks, join_groups, maybe_listed, save
+from weft.llm.shared import bloom_blocks, maybe_listed
+from weft.operators.groups import join_groups
+from weft.sources.writers import save
 
 COUNTED = "eainstro"  # letters whose counts tell most lines apart before they are compared
 

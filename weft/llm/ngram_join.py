@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.shared import components, join_groups, save
+from weft.operators.groups import components, join_groups
+from weft.sources.writers import save
 
 BLOCK_BYTES = 2_000_000  # of text per block: bounds what a Python task holds at once
 SLICE = 512

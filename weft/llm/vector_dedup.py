@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.ngram_join import spanning_links
-from weft.llm.shared import components, join_groups, save
+from weft.operators.groups import components, join_groups
+from weft.sources.writers import save
 
 MISSED = 1e-7
 DIRECTIONS = 32  # sorted projections whose collisions are counted
