@@ -9,6 +9,7 @@ import pytest
 from weft.operators.density import hotspot_regions
 from weft.operators.documents import documents_from_tables, relational_tables
 from weft.operators.network import friend_communities, influence_scores, page_transitions
+from weft.operators.spatial import covered_cells, grid_join_counts
 from weft.schemas import RAW_PEOPLE
 
 FRIENDS = [(i, i + 1) for i in range(10, 40)] + [(50, 51), (52, 51), (51, 50), (7, 7), (50, 51), (99, 10)]
@@ -74,3 +75,15 @@ def test_flat_tables_rebuild_the_documents(spark):
     docs = spark.createDataFrame(rows, RAW_PEOPLE)
     again = documents_from_tables(*relational_tables(docs))
     assert sorted(again.collect()) == sorted(docs.collect())
+
+
+def test_grid_join_counts_equal_brute_force(spark):
+    spots = [(5, 5), (5, 5), (-3, 8), (45, 12), (60, 60)]
+    boxes = [(1, 0, 0, 50, 20), (2, -5, 5, 5, 9), (3, 30, 9, 10, 4)]  # the last is turned over
+    points = spark.createDataFrame(spots, "x bigint, y bigint")
+    rects = spark.createDataFrame(boxes, "rect_id bigint, x1 bigint, y1 bigint, x2 bigint, y2 bigint")
+    pairs = sum(a <= x <= c and b <= y <= d for x, y in spots for _, a, b, c, d in boxes)
+    met = sum(a // 20 <= x // 20 <= c // 20 and b // 20 <= y // 20 <= d // 20
+              for x, y in spots for _, a, b, c, d in boxes[:2])
+    assert tuple(grid_join_counts(points, rects, 20).first()) == (pairs, met)
+    assert covered_cells(rects, 20).first()[0] == 3 * 2 + 2 * 1
