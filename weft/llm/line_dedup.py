@@ -1,10 +1,10 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or with small changes.
 
-Distinct lines are joined by segments.  A line is cut into one segment more than the edits
-allowed, so a line within those edits holds at least one segment unchanged, and not far from
-its place.  Each line lists its own segments, and asks with the substrings that could be a
-segment of a line of its length or slightly shorter.  Pairs that meet are verified by a
-banded edit distance.
+Distinct lines of similar length are joined by pieces at their two ends.  Each end has one
+piece, or two in lines of 80 characters and more, where the inner piece may have moved by one
+character.  So lines meet if they differ in one place, such as a word or a date, wherever that
+is, or by single edits in up to three places (one in shorter lines).  Pairs that meet are
+verified by a banded edit distance.
 """
 
 from __future__ import annotations
@@ -17,31 +17,43 @@ from weft.operators.groups import join_groups
 from weft.sources.writers import save
 
 COUNTED = "eainstro"  # letters whose counts tell most lines apart before they are compared
+EDITS_PERCENT = 15  # of a line's length: what a near copy may differ by
+SHORTEST_CLASS = 20  # characters of the shortest lines in the lowest length class
+TWO_PIECES_FROM = 80  # shortest length of the classes with two pieces at each end
 
 
-def _segments(size: Column, parts: int) -> list[tuple[Column, Column]]:
-    """(start from 1, length) of each of the even ``parts`` of a line; the last are longer."""
-    base, longer = F.floor(size / parts), size % parts
-    return [(base * i + F.greatest(F.lit(0), longer - (parts - i)) + 1,
-             base + F.when(longer >= parts - i, 1).otherwise(0)) for i in range(parts)]
+def _length_class(size: Column) -> Column:
+    """0 below twice ``SHORTEST_CLASS``, and one more for each doubling."""
+    return F.greatest(F.length(F.bin(F.floor(size / SHORTEST_CLASS))) - 1, F.lit(0))
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Array of (key, listed): a line's own segments, and the substrings it asks with.  Where a
-    substring would not fit the line, the entry is null.
+def allowed_edits(size: Column) -> Column:
+    """Insertions, deletions and replacements that a near copy of ``size`` characters may have."""
+    return F.floor(size * EDITS_PERCENT / 100).cast("int")
 
-    The line asks for lines up to ``edits`` characters shorter.  Where it asks for its own
-    length at a segment's own place, the listed entry serves for both.
+
+def piece_keys(line: Column) -> Column:
+    """Array of (key, listed): the pieces a line is found by, and the substrings it asks with.
+    Entries that a line doesn't need are null.
+
+    Lengths are classed by doubling.  In its own class a line asks for inner pieces that moved
+    one way only, as the other line asks for the other way.  A line whose near copies can be
+    short enough for the class below asks there too.
     """
-    size, parts, keys = F.char_length(line), edits + 1, []
-    for shorter in range(edits + 1):
-        for i, (start, length) in enumerate(_segments(size - shorter, parts)):
-            left, right = i, edits - i  # edits that can lie before and after the segment
-            for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                at = (start + shift).cast("int")
-                key = F.xxhash64(size - shorter, F.lit(i), F.substring(line, at, length.cast("int")))
-                keys.append(F.when((at >= 1) & (at + length - 1 <= size), F.struct(
-                    key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("listed"))))
+    size, keys = F.char_length(line), []
+    own = _length_class(size)
+    for below in (0, 1):
+        level = own - below
+        least = F.call_function("shiftleft", F.lit(SHORTEST_CLASS), F.greatest(level, F.lit(0)))
+        two = least >= TWO_PIECES_FROM
+        length = F.floor(least * 2 / F.when(two, 10).otherwise(5)).cast("int")
+        asks = (level >= 0) & (_length_class(size - allowed_edits(size)) <= level)
+        for inner, moved in [(0, 0), (1, 0), (1, 1)] + [(1, -1)] * below:
+            before = length * inner + moved
+            for end, at in enumerate((before + 1, -before - length)):
+                key = F.xxhash64(level, F.lit(2 * inner + end), F.substring(line, at, length))
+                keys.append(F.when(asks & two if inner else asks, F.struct(
+                    key.alias("key"), F.lit(not below and not moved).alias("listed"))))
     return F.array(*keys)
 
 
@@ -63,25 +75,31 @@ def _count_gap(a: Column, b: Column) -> Column:
     return gap
 
 
-def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of lines that may be within ``edits``; ``lines`` has ``id, letters,
+def near_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids of lines that may be near copies; ``lines`` has ``id, size, letters,
     keys``."""
-    keyed = lines.select("id", "letters", F.explode("keys").alias("k")).where("k IS NOT NULL").select(
-        "id", "letters", F.col("k.key").alias("key"), F.col("k.listed").alias("listed"))
+    keyed = lines.select("id", "size", "letters", F.explode("keys").alias("k")).where(
+        "k IS NOT NULL").select("id", "size", "letters", F.col("k.key").alias("key"),
+                                F.col("k.listed").alias("listed"))
     a, b = keyed.alias("a"), keyed.alias("b")
+    edits = allowed_edits(F.greatest("a.size", "b.size"))
     return a.join(b, (F.col("a.key") == F.col("b.key")) & F.col("a.listed")
                   & (F.col("a.id") != F.col("b.id"))
+                  & (F.abs(F.col("a.size") - F.col("b.size")) <= edits)
                   & (_count_gap(F.col("a.letters"), F.col("b.letters")) <= 2 * edits)).select(
         F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
-def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, id_col: str = "doc_id",
+def dedup_lines(docs: DataFrame, min_chars: int = 20, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one.
 
     Lines are ordered by document id, then place.  A line of at least ``min_chars``
-    characters goes if an earlier line is equal or if a line first seen earlier is within
-    ``edits`` insertions, deletions or replacements; shorter lines stay.  Columns and rows
+    characters goes if an earlier line is equal or if a line first seen earlier is a near
+    copy: insertions, deletions and replacements of at most ``EDITS_PERCENT`` of the longer
+    line's length turn one into the other, and they leave a piece at one end unchanged (see
+    ``piece_keys``).  That holds for every change in one place, and for three single edits
+    anywhere if both lines have 80 characters or more.  Shorter lines stay.  Columns and rows
     are those of ``docs``.  A text that loses all its lines becomes empty; null and empty
     texts stay as they are.  Rows without an id come first; rows equal in id and text count
     as one document.
@@ -93,11 +111,12 @@ def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, id_col: st
     digest = F.unhex(F.md5("line"))
     distinct = save(lines.groupBy(digest.alias("digest")).agg(
         F.min(F.struct("doc", "version", "place")).alias("first"), F.count("*").alias("copies"),
-        F.first(F.struct(F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"),
-                         segment_keys(F.col("line"), edits).alias("keys"))).alias("about")),
+        F.first(F.struct(F.xxhash64("line").alias("id"), F.char_length("line").alias("size"),
+                         letter_counts(F.col("line")).alias("letters"),
+                         piece_keys(F.col("line")).alias("keys"))).alias("about")),
         "distinct-lines")
 
-    pairs = save(near_pairs(distinct.select("about.*"), edits), "near-lines")
+    pairs = save(near_pairs(distinct.select("about.*")), "near-lines")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     count = 2 * pairs.count()
     texts = maybe_listed(lines.select(F.xxhash64("line").alias("id"), "line"), ["id"],
@@ -107,7 +126,8 @@ def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, id_col: st
         digest == F.col("digest")), "near-line-texts")
     a, b = texts.alias("x"), texts.alias("y")
     later = pairs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).where(
-        F.levenshtein("x.line", "y.line", edits) >= 0).select(
+        F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), allowed_edits(
+            F.greatest(F.char_length("x.line"), F.char_length("y.line")))) >= 0).select(
         F.when(F.col("x.first") > F.col("y.first"), F.col("x.digest")).otherwise(
             F.col("y.digest")).alias("digest")).distinct().withColumn("near", F.lit(True))
 
