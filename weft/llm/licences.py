@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,10 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 THIS SOFTWARE."""),
 ]
 
+# Digests of the canonical form of longer licence texts, with SPDX identifiers.  A text has
+# several: with and without its title or appendix, and with either spelling of its addresses.
+DIGESTS_FILE = Path(__file__).with_name("licences.tsv")
+
 # Spellings that count as the same word in licence texts.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "authorised": "authorized",
@@ -64,10 +71,12 @@ def canonical(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
-    """``digest, licence`` of (identifier, text) pairs."""
+    """``digest, licence`` of (identifier, text) pairs and of the texts in ``DIGESTS_FILE``."""
     texts = spark.createDataFrame(known, "licence string, text string")
-    return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"),
-                        "licence").dropDuplicates(["digest"])
+    with DIGESTS_FILE.open(encoding="utf-8", newline="") as lines:
+        listed = [(row["digest"], row["licence"]) for row in csv.DictReader(lines, delimiter="\t")]
+    return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").union(
+        spark.createDataFrame(listed, "digest string, licence string")).dropDuplicates(["digest"])
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
