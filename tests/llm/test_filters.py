@@ -87,3 +87,13 @@ def test_full_licence_texts(spark):
     assert [r["licence"] for r in scan_licences(docs, known).collect()] == ["BSD-2-Clause"]
     assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
             "MPL-2.0"} <= {r["licence"] for r in known.collect()}
+
+
+def test_licence_files_with_titles(spark):
+    texts = dict((name, text) for name, text in KNOWN_LICENCES if "\n" in text)
+    files = [("MIT", "MIT License\n\nCopyright (c) 2020 Someone\n\n" + texts["MIT"]),
+             ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + texts["MIT"]),
+             ("ISC", "ISC License\n\nCopyright (c) 2020, Someone\n\n" + texts["ISC"]), ("MIT", texts["MIT"])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    got = scan_licences(docs, known_digests(spark, KNOWN_LICENCES)).orderBy("doc_id").collect()
+    assert [r["licence"] for r in got] == [name for name, _ in files]

@@ -43,6 +43,10 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 THIS SOFTWARE."""),
 ]
 
+# Lines that usually stand above a licence text.
+TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+          "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"]}
+
 # Digests of the canonical form of longer licence texts, with SPDX identifiers.  A text has
 # several: with and without its title or appendix, and with either spelling of its addresses.
 DIGESTS_FILE = Path(__file__).with_name("licences.tsv")
@@ -71,8 +75,13 @@ def canonical(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
-    """``digest, licence`` of (identifier, text) pairs and of the texts in ``DIGESTS_FILE``."""
-    texts = spark.createDataFrame(known, "licence string, text string")
+    """``digest, licence`` of (identifier, text) pairs and of the texts in ``DIGESTS_FILE``.
+
+    Texts of several lines are known with and without their ``TITLES``.
+    """
+    titled = [(name, f"{title}\n\n{text}") for name, text in known if "\n" in text
+              for title in TITLES.get(name, [])]
+    texts = spark.createDataFrame(known + titled, "licence string, text string")
     with DIGESTS_FILE.open(encoding="utf-8", newline="") as lines:
         listed = [(row["digest"], row["licence"]) for row in csv.DictReader(lines, delimiter="\t")]
     return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").union(
