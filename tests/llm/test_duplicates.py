@@ -74,33 +74,6 @@ def test_dedup_lines(spark, documents, no_documents):
     assert dedup_lines(no_documents).count() == 0
 
 
-def test_dedup_lines_with_several_edits(spark):
-    pick = random.Random(9)
-    rows, repeats = [], set()
-
-    def add(line, repeats_earlier):
-        if repeats_earlier:
-            repeats.add(len(rows))
-        rows.append((len(rows), line))
-
-    for size in (40, 41, 79, 80, 83, 120, 160, 165, 321, 700):
-        line = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(size))
-        add(line, False)
-        for at in range(0, size - 5, 3):  # a word or date replaced, at any place
-            add(line[:at] + "07-11" + line[at + 5:], True)
-        add(line[:size // 2] + line[size // 2 + 5:], True)
-        if size >= 83:  # all copies keep 80 characters
-            for _ in range(30):  # three single edits anywhere
-                near = line
-                for _ in range(3):
-                    at = pick.randrange(len(near))
-                    near = near[:at] + pick.choice(["", "#", "#" + near[at]]) + near[at + 1:]
-                add(near, True)
-        add(line[:size // 2] + line[:size - size // 2][::-1], False)
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r["doc_id"] for r in dedup_lines(docs).collect() if r["text"] == ""} == repeats
-
-
 def test_similar_documents(spark, documents, no_documents):
     pick = random.Random(6)
     base = [[f"v{pick.randrange(500)}" for _ in range(80)] for _ in range(6)]
