@@ -81,8 +81,9 @@ def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, id_col: st
 
     Lines are ordered by document id, then place.  A line of at least ``min_chars``
     characters goes if an earlier line is equal or if a line first seen earlier is within
-    ``edits`` insertions, deletions or replacements; shorter lines stay.  Columns and rows
-    are those of ``docs``.  A text that loses all its lines becomes empty; null and empty
+    ``edits`` insertions, deletions or replacements.  Shorter lines stay, even exact repeats:
+    blank lines, closing brackets, list marks and one-word answers recur in texts that need
+    each of them.  Columns and rows are those of ``docs``.  A text that loses all its lines becomes empty; null and empty
     texts stay as they are.  Rows without an id come first; rows equal in id and text count
     as one document.
     """
