@@ -11,12 +11,14 @@ from weft.llm.byte_bpe import encode_documents, with_digests
 from weft.llm.exact_dedup import exact_duplicates
 from weft.llm.licences import KNOWN_LICENCES, known_digests, scan_licences
 from weft.llm.line_dedup import dedup_lines
+from weft.llm.mixing import mix_sources
 from weft.llm.ngram_join import similar_documents
 from weft.llm.packing import pack_documents
 from weft.llm.quality import score_documents, train
 from weft.llm.token_counts import count_tokens
 from weft.llm.url_filter import judge_urls
 from weft.llm.vector_dedup import near_vectors
+from weft.llm.whitening import whiten
 from weft.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -80,3 +82,19 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones that aren't held out."""
     docs = read_table(spark, folder, "documents")
     return score_documents(docs, train(docs, read_table(spark, folder, "labels")))
+
+
+def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document in a mix in which the sources weigh 1, 2, 3 by turns."""
+    return mix_sources(read_table(spark, folder, "documents"), (1, 2, 3))
+
+
+def run_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components, one row per component, with its squared
+    distance from the mean (times the number of vectors; null where it exceeds a long)."""
+    white = whiten(read_table(spark, folder, "embeddings"))
+    return white.select("vec_id", "x", "sums", "n", "explained", "identity_error", F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n",
+        F.expr("""aggregate(zip_with(x, sums, (c, s) -> try_subtract(try_multiply(n, c), s)), 0L,
+                  (total, d) -> try_add(total, try_multiply(d, d)))""").alias("deviation"),
+        F.col("col").alias("whitened"), F.get("explained", F.col("pos")).alias("explained"), "identity_error")
