@@ -32,10 +32,11 @@ def test_visits_in_any_id_order_count_once(spark, tmp_path):
     assert got == [10, 5_000_000, 5_000_001]
 
 
-def test_vocabulary_has_the_most_frequent_values(spark):
-    df = spark.range(2000).selectExpr("if(id < 5, 'often', concat('rare', id)) AS v")
-    found = generate.vocabulary(df["v"], df, size=10)
-    assert len(found) == 10 and "often" in found
+def test_values_to_draw_from_leave_out_nulls(spark):
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "v string")
+    found = generate.distinct_values(df, df["v"])
+    assert found.count == 2 and [r["values"] for r in found.chunks.collect()] == [["a", "b"]]
+    assert generate.distinct_values(df.where("false"), df["v"]).count == 0
 
 
 def test_generated_rectangles_have_an_area(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from weft.sources.generate import generate_retail, generate_social, generate_spatial
+from weft.sources.generate import distinct_values, generate_retail, generate_social, generate_spatial
 
 
 def _rows(df):
@@ -66,3 +66,16 @@ def test_jobs_scale_from_a_folder(spark, sf_dir, tmp_path):
     tx = spark.read.parquet(out.path("transactions"))
     customers = spark.read.parquet(out.path("customers"))
     assert tx.join(customers, tx.cust_id == customers.id, "left_anti").count() == 0
+
+
+def test_every_value_of_a_long_list_can_occur(spark):
+    hobbies = spark.range(10_000).select(F.concat(F.lit("hobby "), F.col("id")).alias("hobby"))
+    values = distinct_values(hobbies.union(hobbies).repartition(7), F.col("hobby"))
+    numbered = values.chunks.orderBy("chunk").select(F.explode("values")).toPandas()["col"].tolist()
+    assert values.count == 10_000 and numbered == sorted(r["hobby"] for r in hobbies.collect())
+    profiles, friendships, _ = generate_social(spark, 250_000, 20_000, 1, hobbies=values, words=values)
+    assert profiles.select("hobby").distinct().count() == 10_000
+    drawn = profiles.groupBy("hobby").count().agg(F.min("count"), F.max("count")).first()
+    assert drawn[0] >= 3 and drawn[1] <= 70
+    words = friendships.select(F.explode(F.regexp_extract_all("description", F.lit(r"obby (\d+)"), 1)).alias("n"))
+    assert words.distinct().count() > 9_900

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -266,3 +267,46 @@ def test_many_centroids_use_one_folded_array(spark, sf_dir):
     labelled = clustering.assign(points, cents).select("cluster_id", "center").limit(50).collect()
     by_id = {c: (x, y) for c, x, y in cents}
     assert all(tuple(r["center"]) == by_id[r["cluster_id"]] for r in labelled)
+
+
+def _plain_walk(parent: dict) -> list[tuple]:
+    """(node, ancestor, level) by following the parent links one by one."""
+    out = []
+    for node in parent:
+        above, level = parent[node], 1
+        while above is not None:
+            out.append((node, above, level))
+            above, level = parent.get(above), level + 1
+    return sorted(out)
+
+
+def test_walks_up_and_down_a_deep_tree(spark):
+    # Made-up: a chain of 40 nodes, a star of 300 leaves at its end, and a missing parent.
+    parent = {"n0": None} | {f"n{i}": f"n{i - 1}" for i in range(1, 40)} | {f"l{i}": "n39" for i in range(300)}
+    parent |= {"lost": "ghost"}
+    children = {}
+    for node, above in parent.items():
+        children.setdefault(above, []).append(node)
+    tree = spark.createDataFrame([(i, p, children.get(i, [])) for i, p in parent.items()],
+                                 "id string, parent string, children array<string>")
+    want = _plain_walk(parent)
+    assert sorted(map(tuple, hierarchy.ancestors(tree).collect())) == want
+    down = sorted((a, n, level) for n, a, level in want if a != "ghost")
+    assert sorted(map(tuple, hierarchy.descendants(tree).collect())) == down
+    some = sorted(map(tuple, hierarchy.descendants(tree, ["n30", "n39", "l1"]).collect()))
+    assert some == [row for row in down if row[0] in ("n30", "n39", "l1")]
+    assert sorted(map(tuple, hierarchy.ancestors(tree, ["n7"]).collect())) == [r for r in want if r[0] == "n7"]
+    with pytest.raises(hierarchy.TreeWalkError):
+        hierarchy.ancestors(tree, max_depth=30)
+
+
+def test_walks_report_cycles_and_count_every_path(spark):
+    loop = spark.createDataFrame([("a", "b", []), ("b", "c", []), ("c", "a", []), ("d", "a", [])],
+                                 "id string, parent string, children array<string>")
+    with pytest.raises(hierarchy.TreeWalkError):
+        hierarchy.ancestors(loop)
+    # "d" is listed by two nodes below "a", so it is reached twice.
+    twice = spark.createDataFrame([("a", None, ["b", "c"]), ("b", "a", ["d"]), ("c", "a", ["d"]), ("d", "b", [])],
+                                  "id string, parent string, children array<string>")
+    got = sorted(map(tuple, hierarchy.descendants(twice).collect()))
+    assert got == [("a", "b", 1), ("a", "c", 1), ("a", "d", 2), ("a", "d", 2), ("b", "d", 1), ("c", "d", 1)]

@@ -59,11 +59,9 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
     state = _fingerprint(stars)
     while state[0]:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        stars = _downward(_hang(both, F.col("b") > F.col("a")))
-        lowest = stars.groupBy("a").agg(F.min("b").alias("low"))
-        lower = stars.join(lowest, "a").where(F.col("b") != F.col("low")).select(
-            F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = save(_downward(lowest.select("a", F.col("low").alias("b")).union(lower)), job)
+        stars = save(_downward(_hang(both, F.col("b") > F.col("a"))), job)
+        lowest = stars.groupBy("a").agg(F.min("b").alias("b"))
+        stars = save(_downward(lowest.union(_hang(stars, F.col("b") > F.col("low")))), job)
         previous, state = state, _fingerprint(stars)
         if state == previous:
             break
@@ -77,11 +75,14 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _hang(both: DataFrame, which: Column) -> DataFrame:
-    """Join the neighbours chosen by ``which`` to the smallest of {vertex, its neighbours}."""
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
-        "a", F.least("a", "low").alias("low"))
-    return both.join(lowest, "a").where(which).select(F.col("b").alias("a"),
-                                                      F.col("low").alias("b"))
+    """Join the neighbours chosen by ``which`` to the smallest of {vertex, its neighbours}.
+
+    A vertex with many neighbours is spread over all tasks.
+    """
+    lowest = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("neighbours")).select(
+        "a", F.least("a", "low").alias("low"), "neighbours")
+    return join_groups(both, lowest, "a", "neighbours", both.count()).where(which).select(
+        F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:

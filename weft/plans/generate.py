@@ -1,19 +1,19 @@
 """Generator jobs: new tables shaped like the ones in a data folder, ``scale`` times as large.
 
-Row counts, id and time ranges and the categorical vocabularies are measured
-on the folder's tables with Spark aggregations (a handful of numbers and
-bounded value lists reach the driver); the generated tables are written to
-a fresh output folder, and the job returns one summary row per table.
+Row counts and id and time ranges are measured on the folder's tables with Spark
+aggregations, and every distinct nationality, hobby, access type and word of these
+tables can occur in the new ones.  The generated tables are written to a fresh output
+folder, and the job returns one summary row per table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.plans.common import RunFolder, load
-from weft.sources.generate import (generate_retail, generate_social, generate_spatial,
-                                   vocabulary)
+from weft.sources.generate import (Values, distinct_values, generate_retail, generate_social,
+                                   generate_spatial)
 from weft.sources.writers import write_table
 
 
@@ -33,9 +33,15 @@ def _summary(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def _words(df: DataFrame, column: str) -> list | None:
+def _values(df: DataFrame, column: Column) -> Values | None:
+    """All distinct values of ``column``; None if there are none."""
+    found = distinct_values(df, column)
+    return found if found.count else None
+
+
+def _words(df: DataFrame, column: str) -> Values | None:
     token = F.explode(F.split(F.lower(F.col(column)), r"\s+"))
-    return vocabulary(F.col("w"), df.select(token.alias("w")).where(F.col("w") != ""))
+    return _values(df.select(token.alias("w")).where(F.col("w") != ""), F.col("w"))
 
 
 def run_generate_social(spark: SparkSession, folder: str, scale: float = 1.0,
@@ -47,15 +53,12 @@ def run_generate_social(spark: SparkSession, folder: str, scale: float = 1.0,
     a = log.agg(F.count_distinct("access_id").alias("n"), F.count(F.lit(1)).alias("rows"),
                 F.greatest(F.max("by_who"), F.max("what_page")).alias("keys"),
                 F.max("access_time").alias("t")).first()
-    nats = vocabulary(F.struct("nationality", "country_code"),
-                      profiles.where(F.col("nationality").isNotNull()
-                                     & F.col("country_code").isNotNull()))
+    nations = profiles.where(F.col("nationality").isNotNull() & F.col("country_code").isNotNull())
     tables = generate_social(
         spark, _scaled(p["n"], scale), _scaled(f["n"], scale), _scaled(a["n"], scale), seed,
         key_range=_scaled(a["keys"] or p["n"], scale), max_time=int(a["t"] or 1_000_000),
-        nationalities=[(r[0], r[1]) for r in nats] if nats else None,
-        hobbies=vocabulary(F.col("hobby"), profiles),
-        access_types=vocabulary(F.col("access_type"), log),
+        nationalities=_values(nations, F.struct("nationality", "country_code")),
+        hobbies=_values(profiles, F.col("hobby")), access_types=_values(log, F.col("access_type")),
         words=_words(friendships, "description"),
         copy_rate=(a["rows"] - a["n"]) / a["n"] if a["n"] else 0.0)
     out = out or RunFolder(spark, "generate_social")
