@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
+
+from pyspark.sql import types as T
 
 from weft import schemas
 from weft.plans.files import export_profiles
@@ -33,6 +37,31 @@ def test_tricky_fields_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_quoted_line_breaks_across_splits(spark, tmp_path):
+    # Made-up notes with line breaks, quotes and commas; splits of 150 bytes fall inside of them.
+    pick = random.Random(1)
+    parts = ["a", ",", "\n", '"', "\r\n", " ", "long " * 9, "é"]
+    rows = [(str(i), "".join(pick.choice(parts) for _ in range(pick.randint(1, 30)))) for i in range(400)]
+    rows[200] = ("200", "line\n" * 300)
+    for name, part in (("one.csv", rows[:390]), ("two.csv", rows[390:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\r\n" if name == "two.csv" else "\n").writerows(part)
+            file.write('500,5" pipe\n501,"6"" pipe"\n')
+    schema = T.StructType.fromDDL("id string, note string")
+    settings = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.files.minPartitionNum": "100"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        back = read_delimited(spark, str(tmp_path), schema)
+        got = sorted(map(tuple, back.collect()))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert got == sorted([*rows, *2 * [("500", '5" pipe'), ("501", '6" pipe')]])
+
+
 def test_centroid_text_round_trip(spark, tmp_path):
     rows = [(1, 0.5, -2.25, None), (2, 1e-9, 12345.678, "True"), (3, -0.0, 3.0, "False")]
     path = str(tmp_path / "c")
@@ -97,3 +126,15 @@ def test_line_numbers_across_splits(spark, tmp_path):
         assert sorted(r["line_no"] for r in bad.collect()) == [321, 321]
     finally:
         spark.conf.set(key, before)
+
+
+def test_lines_after_a_json_object_belong_to_none(spark):
+    # Made-up: a record, then a long tail of other lines, then a record again.
+    text = ["{", '  "id": 1', "}", *["remark"] * 500, "}", "{", '  "id": 2', "}", "the end"]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(text, 1)], "file string, line_no bigint, text string")
+    for size in (4, 1000):
+        starts = {r["line_no"]: r["start"] for r in parsers.assign_objects(lines, block_lines=size).collect()}
+        assert {i: s for i, s in starts.items() if s is not None} == \
+            {1: 1, 2: 1, 3: 1, 505: 505, 506: 505, 507: 505}
+    assert sorted(r["body"] for r in parsers.json_objects(lines).collect()) == \
+        ['{\n  "id": 1\n}', '{\n  "id": 2\n}']
