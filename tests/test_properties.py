@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -254,19 +255,29 @@ def test_grid_levels_bound_every_rectangle(spark):
     assert got == _brute_join(points, rects)
 
 
-def test_many_centroids_use_one_folded_array(spark, sf_dir):
-    points = clustering.as_points(read_table(spark, sf_dir, "points"))
-    cents = clustering.random_centroids(300, 5)
-    folded = points.select(clustering.nearest(cents).alias("b"))
-    literal = points.select(clustering.nearest(cents, literal_limit=1000).alias("b"))
-    a = sorted((r["b"]["cid"], round(r["b"]["d2"], 6)) for r in folded.collect())
-    b = sorted((r["b"]["cid"], round(r["b"]["d2"], 6)) for r in literal.collect())
-    assert a == b
-    plan = folded._jdf.queryExecution().optimizedPlan().toString()
-    assert "from_json" not in plan.lower() and "jsontostructs" not in plan.lower()
-    labelled = clustering.assign(points, cents).select("cluster_id", "center").limit(50).collect()
-    by_id = {c: (x, y) for c, x, y in cents}
-    assert all(tuple(r["center"]) == by_id[r["cluster_id"]] for r in labelled)
+@pytest.mark.parametrize("k", [1, 8, 700])
+def test_nearest_centroids_and_steps_against_all_distances(spark, sf_dir, k):
+    points = read_table(spark, sf_dir, "points")
+    cents = [*clustering.random_centroids(k, 5), (k + 1, 7300.0, 1250.0), (k + 2, 7300.0, 1250.0)]
+    rows = np.array(points.collect(), np.float64)
+    places = np.array([c[1:] for c in cents])
+    distance = ((rows[:, None, :] - places[None, :, :])**2).sum(axis=2)
+    first = distance.argmin(axis=1)  # of equal ones, the smaller id
+    want = sorted((x, y, cents[i][0]) for (x, y), i in zip(rows.tolist(), first))
+    assert sorted(map(tuple, clustering.assign(points, cents).select("x", "y", "cluster_id").collect())) == want
+    means = [(cents[i][0], *rows[first == i].mean(axis=0)) for i in np.unique(first)]
+    for got in (clustering.step(points, cents), clustering.GriddedPoints(points).step(cents)):
+        assert np.allclose(got, means, rtol=1e-12)
+    cost = clustering.kmeans_cost(points, clustering.centroid_frame(spark, cents)).first()["cost"]
+    assert np.isclose(cost, distance.min(axis=1).sum(), rtol=1e-12)
+
+
+def test_kmeans_of_few_and_no_points(spark):
+    points = spark.createDataFrame([(5, 5), (5, 5), (5, 5)], "x bigint, y bigint")
+    cents = [(1, 0.0, 0.0), (2, 9.0, 9.0)]
+    assert clustering.run(points, cents, 5, 0.0).centroids == [(2, 5.0, 5.0)]
+    assert clustering.run(points.where("false"), cents, 5, 0.0).centroids == []
+    assert clustering.assign(points.where("false"), cents).count() == 0
 
 
 def _plain_walk(parent: dict) -> list[tuple]:

@@ -1,33 +1,34 @@
 """Lloyd's k-means over a table of 2-D points.
 
-Equal points are counted once before the first step.  Each step is one Spark
-job over these (persisted) distinct points: every point picks
-its nearest centroid with a single built-in expression (the minimum of
-``struct(squared distance, cluster_id)`` over the k centroids, so ties go to
-the smaller id), and one aggregation with map-side partial sums produces the
-new centres.  Only the k centroid rows return to the driver per step, and
-each step starts from the same persisted points with fresh literal
-centroids, so the plan does not grow with the number of iterations.
-
-Centres are means of the points, computed as exact sums of the integer
-coordinates divided by the counts; a centroid that receives no point is
-dropped.
+The points lie in the cells of a square grid.  For each cell, only a few centroids can be
+nearest to a point in it; which ones follows from the cell's corners alone.  A point is compared
+with these, so the work hardly depends on the number of centroids.  Ties go to the smaller id.
+
+An iterated run goes further.  Equal points are counted once, and every cell knows its number
+of points and their sums.  Where one centroid is nearest to a whole cell, the sums are all a step
+needs; Spark only looks at the points of the other cells, which lie along the borders between
+clusters.  What reaches the driver is a row per cell and per centroid.
+
+Centres are means of the points, computed as exact sums of the integer coordinates divided by
+the counts; a centroid that receives no point is dropped.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import random
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft import schemas
+from weft.sources.writers import save
 
 Centroids = list[tuple[int, float, float]]
+SIDE = 64  # cells in a row of the grid
+CENTRES = "cell int, centres array<struct<cid:int,cx:double,cy:double>>"
 
 
 @dataclass
@@ -45,11 +46,6 @@ def as_points(points: DataFrame) -> DataFrame:
     return points.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
 
 
-def distinct_points(points: DataFrame) -> DataFrame:
-    """``x, y, n``: every position with the number of points there."""
-    return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
-
-
 def collect_centroids(centroids: DataFrame) -> Centroids:
     """The (small) centroid table as a sorted list of ``(id, x, y)``."""
     rows = centroids.select("cluster_id", "center").collect()
@@ -65,59 +61,122 @@ def centroid_frame(spark: SparkSession, cents: Centroids, **extra) -> DataFrame:
     return df
 
 
-def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
-    dx = x - F.lit(cx)
-    dy = y - F.lit(cy)
-    return dx * dx + dy * dy
+@dataclass(frozen=True)
+class Grid:
+    """``SIDE`` by ``SIDE`` square cells that cover all points, numbered from 0 row by row."""
 
+    x: float
+    y: float
+    width: float
 
-LITERAL_K = 256
-CENTRE_ARRAY = "array<struct<d2:double,cid:int,cx:double,cy:double>>"
+    def cell(self) -> Column:
+        """The cell of the point ``x, y``."""
+        column, row = (F.least(F.floor((F.col(name) - low) / self.width), F.lit(SIDE - 1))
+                       for name, low in (("x", self.x), ("y", self.y)))
+        return (row * SIDE + column).cast("int")
 
+    def bounds(self) -> np.ndarray:
+        """``low x, high x, low y, high y`` of every cell, a little wide for rounding."""
+        row, column = np.divmod(np.arange(SIDE * SIDE), SIDE)
+        low = np.stack([self.x + column * self.width, self.y + row * self.width])
+        margin = 1e-6 * self.width
+        return np.stack([low[0] - margin, low[0] + self.width + margin,
+                         low[1] - margin, low[1] + self.width + margin], axis=1)
 
-def nearest(cents: Centroids, x: Column | None = None, y: Column | None = None,
-            literal_limit: int = LITERAL_K) -> Column:
-    """``struct(d2, cid, cx, cy)`` of the nearest centroid (ties to the smaller id).
 
-    Up to ``literal_limit`` centroids the choice is one ``array_min`` over k
-    literal distance expressions (compact, code-generated).  Beyond it the
-    centroids are one constant array (a JSON literal that the optimizer folds)
-    and the distances come from a ``transform`` over it, so the plan does not
-    grow with k.
-    """
-    x = F.col("x") if x is None else x
-    y = F.col("y") if y is None else y
-    if len(cents) <= literal_limit:
-        options = [F.struct(squared_distance(x, y, cx, cy).alias("d2"), F.lit(cid).alias("cid"),
-                            F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"))
-                   for cid, cx, cy in cents]
-        return F.array_min(F.array(*options))
-    text = json.dumps([{"d2": 0.0, "cid": int(c), "cx": float(cx), "cy": float(cy)}
-                       for c, cx, cy in cents])
-    table = F.from_json(F.lit(text), CENTRE_ARRAY)
-
-    def dist(c):
-        dx = x - c["cx"]
-        dy = y - c["cy"]
-        return F.struct((dx * dx + dy * dy).alias("d2"), c["cid"].alias("cid"),
-                        c["cx"].alias("cx"), c["cy"].alias("cy"))
-    return F.array_min(F.transform(table, dist))
+def grid_over(points: DataFrame) -> Grid:
+    """The smallest grid over ``points``."""
+    low_x, high_x, low_y, high_y = (float(v or 0) for v in points.agg(
+        F.min("x"), F.max("x"), F.min("y"), F.max("y")).first())
+    return Grid(low_x, low_y, max(high_x - low_x, high_y - low_y) / SIDE or 1.0)
 
 
-def step(points: DataFrame, cents: Centroids) -> Centroids:
-    """One Lloyd step; returns the surviving new centroids.
+def possible_centres(bounds: np.ndarray, cents: Centroids) -> list[np.ndarray]:
+    """For every cell, the indices of the centroids that can be nearest to a point in it.
 
-    ``points`` has ``x, y`` and, if rows stand for several points, their number ``n``.
+    A centroid drops out if another is nearer to the whole cell.
+    """
+    cx, cy = (np.array([c[i] for c in cents], np.float64) for i in (1, 2))
+    out: list[np.ndarray] = []
+    for low_x, high_x, low_y, high_y in bounds:
+        near = np.hypot(np.maximum(0, np.maximum(low_x - cx, cx - high_x)),
+                        np.maximum(0, np.maximum(low_y - cy, cy - high_y)))
+        far = np.hypot(np.maximum(abs(cx - low_x), abs(cx - high_x)),
+                       np.maximum(abs(cy - low_y), abs(cy - high_y)))
+        out.append(np.flatnonzero(near <= far.min(initial=np.inf) * (1 + 1e-9)))
+    return out
+
+
+def _with_nearest(points: DataFrame, cells: list[int], choices: list[np.ndarray], cents: Centroids,
+                  how: str) -> DataFrame:
+    """``points`` with ``best``: ``struct(d2, cid, cx, cy)`` of the nearest centroid.
+
+    ``choices`` are the possible centroids of each of ``cells``.
     """
+    rows = [(int(cell), [cents[i] for i in found]) for cell, found in zip(cells, choices)]
+    centres = points.sparkSession.createDataFrame(rows, CENTRES)  # at most one row per cell of the grid
+
+    def distance(c: Column) -> Column:
+        dx, dy = F.col("x") - c["cx"], F.col("y") - c["cy"]
+        return F.struct((dx * dx + dy * dy).alias("d2"), c["cid"].alias("cid"), c["cx"].alias("cx"),
+                        c["cy"].alias("cy"))
+
+    return points.join(F.broadcast(centres), "cell", how).withColumn(
+        "best", F.array_min(F.transform("centres", distance))).drop("centres", "cell")
+
+
+def with_nearest(points: DataFrame, cents: Centroids) -> DataFrame:
+    """``points`` with ``best``, the nearest centroid; null for points without a place."""
+    grid = grid_over(points)
+    return _with_nearest(points.withColumn("cell", grid.cell()), list(range(SIDE * SIDE)),
+                         possible_centres(grid.bounds(), cents), cents, "left")
+
+
+def _cluster_sums(points: DataFrame) -> DataFrame:
+    """``cid, sx, sy, n`` over points with ``best``, each standing for ``n``."""
+    return points.groupBy(F.col("best")["cid"].alias("cid")).agg(
+        F.sum(F.col("x") * F.col("n")).alias("sx"), F.sum(F.col("y") * F.col("n")).alias("sy"),
+        F.sum("n").alias("n"))
+
+
+class GriddedPoints:
+    """Saved distinct points ``x, y, n, cell``, with the bounds and sums of every occupied cell."""
+
+    def __init__(self, points: DataFrame):
+        counted = points.groupBy("x", "y").agg(F.count("*").alias("n"))
+        self.rows = save(counted.withColumn("cell", grid_over(points).cell()), "points-by-cell")
+        cells = self.rows.where("cell IS NOT NULL").groupBy("cell").agg(
+            F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum(F.col("x") * F.col("n")),
+            F.sum(F.col("y") * F.col("n")), F.sum("n")).collect()
+        self.cells = [r["cell"] for r in cells]
+        self.bounds = np.array([r[1:5] for r in cells], np.float64).reshape(-1, 4)
+        self.sums = np.array([r[5:] for r in cells], np.float64).reshape(-1, 3)
+
+    def step(self, cents: Centroids) -> Centroids:
+        """One Lloyd step; returns the surviving new centroids."""
+        choices = possible_centres(self.bounds, cents)
+        sums = {cid: np.zeros(3) for cid, _, _ in cents}
+        shared = []
+        for i, found in enumerate(choices):
+            if len(found) == 1:
+                sums[cents[found[0]][0]] += self.sums[i]
+            else:
+                shared.append(i)
+        if shared and cents:
+            border = _with_nearest(self.rows, [self.cells[i] for i in shared], [choices[i] for i in shared],
+                                   cents, "inner")
+            for r in _cluster_sums(border).collect():
+                sums[r["cid"]] += [float(r["sx"]), float(r["sy"]), r["n"]]
+        return sorted((cid, float(x / n), float(y / n)) for cid, (x, y, n) in sums.items() if n)
+
+
+def step(points: DataFrame, cents: Centroids) -> Centroids:
+    """One Lloyd step over ``points`` (``x, y``); returns the surviving new centroids."""
     if not cents:
         return []
-    n = F.col("n") if "n" in points.columns else F.lit(1)
-    assigned = points.select(nearest(cents)["cid"].alias("cid"), "x", "y", n.alias("n"))
-    sums = (assigned.groupBy("cid")
-            .agg(F.sum(F.col("x") * F.col("n")).alias("sx"),
-                 F.sum(F.col("y") * F.col("n")).alias("sy"), F.sum("n").alias("n"))
-            .collect())
-    return sorted((int(r["cid"]), r["sx"] / r["n"], r["sy"] / r["n"]) for r in sums)
+    rows = _cluster_sums(with_nearest(points.select("x", "y"), cents).withColumn("n", F.lit(1))).where(
+        "cid IS NOT NULL").collect()
+    return sorted((int(r["cid"]), r["sx"] / r["n"], r["sy"] / r["n"]) for r in rows)
 
 
 def shifts(before: Centroids, after: Centroids) -> dict[int, float]:
@@ -131,30 +190,26 @@ def run(points: DataFrame, init: Centroids, max_iter: int, tol: float | None,
     """Iterate from ``init``: exactly ``max_iter`` steps when ``tol`` is None,
     else until every surviving centroid moved at most ``tol``.
 
-    The distinct points are persisted for the loop and released afterwards.
     ``on_step(iteration, centroids)`` is called after each step (used to
     save progress).
     """
-    pts = distinct_points(points).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cents = list(init)
-        result = KMeansRun(cents, start_iteration)
-        for it in range(start_iteration + 1, max_iter + 1):
-            new = step(pts, cents)
-            moved = shifts(cents, new)
-            max_shift = max(moved.values()) if moved else 0.0
-            converged = tol is not None and all(s <= tol for s in moved.values())
-            result.history.append({"iteration": it, "converged": converged,
-                                   "max_shift": max_shift, "n_clusters": len(new)})
-            result.centroids, result.iterations, result.last_shift = new, it, moved
-            cents = new
-            if on_step is not None:
-                on_step(it, new)
-            if converged:
-                break
-        return result
-    finally:
-        pts.unpersist()
+    gridded = GriddedPoints(points)
+    cents = list(init)
+    result = KMeansRun(cents, start_iteration)
+    for it in range(start_iteration + 1, max_iter + 1):
+        new = gridded.step(cents)
+        moved = shifts(cents, new)
+        max_shift = max(moved.values()) if moved else 0.0
+        converged = tol is not None and all(s <= tol for s in moved.values())
+        result.history.append({"iteration": it, "converged": converged,
+                               "max_shift": max_shift, "n_clusters": len(new)})
+        result.centroids, result.iterations, result.last_shift = new, it, moved
+        cents = new
+        if on_step is not None:
+            on_step(it, new)
+        if converged:
+            break
+    return result
 
 
 def kmeans_step(points: DataFrame, init: DataFrame) -> DataFrame:
@@ -199,21 +254,18 @@ def kmeans_centroid_status(points: DataFrame, init: DataFrame, max_iter: int = 2
 def assign(points: DataFrame, cents: Centroids) -> DataFrame:
     """Every point row with ``cluster_id`` and ``center`` of its nearest centroid.
 
-    A projection only: no shuffle, one output row per input row.
+    No shuffle, one output row per input row.
     """
-    best = nearest(cents, F.col("x").cast("double"), F.col("y").cast("double"))
-    return (points.withColumn("_best", best)
-            .withColumn("cluster_id", F.col("_best")["cid"])
-            .withColumn("center", F.array(F.col("_best")["cx"], F.col("_best")["cy"]))
-            .drop("_best"))
+    return (with_nearest(points, cents)
+            .withColumn("cluster_id", F.col("best")["cid"])
+            .withColumn("center", F.array(F.col("best")["cx"], F.col("best")["cy"]))
+            .drop("best"))
 
 
 def kmeans_cost(points: DataFrame, centroids: DataFrame) -> DataFrame:
     """``cost, n_points``: summed squared distance to the nearest centroid."""
-    cents = collect_centroids(centroids)
-    pts = as_points(points)
-    return pts.agg(F.sum(nearest(cents)["d2"]).alias("cost"),
-                   F.count(F.lit(1)).alias("n_points"))
+    return with_nearest(points.select("x", "y"), collect_centroids(centroids)).agg(
+        F.sum(F.col("best")["d2"]).alias("cost"), F.count(F.lit(1)).alias("n_points"))
 
 
 def random_centroids(k: int, seed: int, low: int = 0, high: int = 9999) -> Centroids:
