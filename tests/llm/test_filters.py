@@ -17,7 +17,7 @@ def test_quality_on_held_out_documents(spark, documents):
         words = ["".join(pick.choice("abcdeiou") for _ in range(pick.randint(2, 8))) for _ in range(60)]
         rows.append((i, " ".join(words if good else [w + "$$$" for w in words])))
         labels.append((i, int(good)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*row, False, 0) for row in rows], "doc_id long, text string, good boolean, _id int")
     marks = spark.createDataFrame(labels, "doc_id long, quality int")
     model = train(docs, marks)
     held = score_documents(docs, model).where("held_out").join(marks, "doc_id").collect()

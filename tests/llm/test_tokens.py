@@ -8,6 +8,7 @@ from array import array
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from weft.llm.byte_bpe import ByteBpe, PhraseCache, encode_documents
@@ -44,7 +45,10 @@ def test_piece_trie_equals_the_library():
     for _ in range(500):
         word = "▁" + "".join(pick.choice("ab") for _ in range(pick.randint(0, 12)))
         assert trie.count(word) == len(unigram.encode(word).ids)
+        assert trie._count_alone(word) == trie.count(word)
     assert trie.count("▁é") == 3  # the mark and two bytes
+    trie.count("▁" + "ab" * 500_000)
+    assert len(trie.best) < 100
 
 
 def test_count_tokens(documents, no_documents, tokenizer_file):
@@ -85,6 +89,15 @@ def test_pack_documents(documents, no_documents, tokenizer_file):
     assert pack_documents(no_documents, tokenizer_file).count() == 0
 
 
+def test_packing_takes_very_long_blanks_and_words(spark, tokenizer_file):
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "a" + "\t" * 1_000_000 + "<|endoftext|>", "x" * 1_000_000]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        bpe = ByteBpe(file.read())
+    lengths = {r["doc_id"]: r["n"] for r in rows.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert lengths == {i: len(bpe.encode(text)) + 1 for i, text in enumerate(texts)}
+
+
 def test_rounds_of_packing_keep_every_piece(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start",
                                           "1 + id * 7919 % 700 AS length", "id AS ids_crc32")

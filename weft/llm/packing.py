@@ -9,7 +9,9 @@ those of other such partitions and packed once more.
 
 from __future__ import annotations
 
+import functools
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -21,12 +23,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.byte_bpe import WORDS, PhraseCache, byte_letters, ship_file
+from weft.llm.byte_bpe import WORDS, ByteBpe, PhraseCache, byte_letters, ship_file
 from weft.sources.writers import save
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, settled boolean"
 
+MOST_BLANKS = 100_000
+LONG_BLANKS = re.compile(rf"\s{{{MOST_BLANKS}}}")
+
 _loaded: dict[str, PhraseCache] = {}
 
 
@@ -42,11 +47,23 @@ def _tokenizer(name: str) -> PhraseCache:
             mergeable_ranks={bytes(letters[c] for c in token): number
                              for token, number in spec["model"]["vocab"].items()
                              if token not in special})
-        _loaded[name] = PhraseCache(lambda text: encoding.encode(text, allowed_special="all"),
-                                    encoding.encode_ordinary, special)
+        own = functools.cache(lambda: ByteBpe(json.dumps(spec)))
+
+        def encode(text: str) -> list[int]:
+            return own().encode(text) if _long_blanks(text) else encoding.encode(text, allowed_special="all")
+
+        def encode_ordinary(text: str) -> list[int]:
+            return own().encode_ordinary(text) if _long_blanks(text) else encoding.encode_ordinary(text)
+
+        _loaded[name] = PhraseCache(encode, encode_ordinary, special)
     return _loaded[name]
 
 
+def _long_blanks(text: str) -> bool:
+    """Whether ``text`` holds more white space in a row than tiktoken's pattern matcher can take."""
+    return len(text) > MOST_BLANKS and LONG_BLANKS.search(text) is not None
+
+
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
     """(start, length) of a document's pieces: the first takes what full pieces leave over."""
     start, size = 0, length % capacity or min(length, capacity)

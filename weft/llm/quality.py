@@ -125,8 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())],
                                              ["good", "row"])
 
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        "good", F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(run, "good boolean, row binary")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select("good", "text").mapInArrow(run, "good boolean, row binary")
     examples: dict[bool, list[np.ndarray]] = {True: [], False: []}
     for row in rows.toLocalIterator():
         examples[row["good"]].append(np.frombuffer(row["row"], np.float32))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from weft.llm.byte_bpe import byte_letters, ship_file
 
 WORD_START = "▁"
+LONG_WORD = 1000
 
 
 class PieceTrie:
@@ -27,23 +28,30 @@ class PieceTrie:
 
     ``scores`` maps pieces to log-probabilities.  A character that no piece covers is one
     token per UTF-8 byte, at ``byte_score`` each.  Equal totals go to the cut whose last
-    piece is longer.  When the trie passes ``max_nodes``, it starts anew.
+    piece is longer.  When the trie passes ``max_nodes``, it starts anew.  Words of more than
+    ``LONG_WORD`` characters are worked out on their own and leave no nodes.
     """
 
-    def __init__(self, scores: dict[str, float], byte_score: float, max_nodes: int = 600_000):
-        self.scores, self.byte_score, self.max_nodes = scores, byte_score, max_nodes
+    def __init__(self, scores: dict[str, float], byte_score: float, max_nodes: int = 800_000):
+        self.byte_score, self.max_nodes = byte_score, max_nodes
         self.longest = max(map(len, scores), default=0)
+        # Beginnings of pieces have an entry too, without a score.
+        self.scores = dict.fromkeys((piece[:end] for piece in scores for end in range(1, len(piece))), -math.inf)
+        self.scores.update(scores)
         self._start()
 
     def _start(self) -> None:
         self.next: dict[tuple[int, str], int] = {}  # (node, character) -> node
         self.best, self.pieces = [0.0], [0]
+        self.open: list[tuple[int, ...]] = [()]  # how far back pieces start that may go on here
         self.counts: dict[str, int] = {}
 
     def count(self, word: str) -> int:
         """Number of tokens of ``word``."""
         known = self.counts.get(word)
         if known is None:
+            if len(word) > LONG_WORD:
+                return self._count_alone(word)
             if len(self.best) > self.max_nodes:
                 self._start()
             known = self.counts[word] = self._insert(word)
@@ -54,20 +62,39 @@ class PieceTrie:
         for end, char in enumerate(word, 1):
             node = step.get((path[-1], char))
             if node is None:
-                size = len(char.encode("utf-8", "replace"))
+                size = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))
                 top = best[path[-1]] + size * self.byte_score
                 pieces = self.pieces[path[-1]] + size
-                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                going_on = []
+                for start in (end - 1, *self.open[path[-1]]):  # shorter pieces first
                     score = scores.get(word[start:end])
-                    if score is not None and best[path[start]] + score >= top:
-                        top = best[path[start]] + score
-                        pieces = self.pieces[path[start]] + 1
+                    if score is not None:
+                        going_on.append(start)
+                        if best[path[start]] + score >= top and score > -math.inf:
+                            top = best[path[start]] + score
+                            pieces = self.pieces[path[start]] + 1
                 node = step[path[-1], char] = len(best)
                 best.append(top)
                 self.pieces.append(pieces)
+                self.open.append(tuple(going_on))
             path.append(node)
         return self.pieces[path[-1]]
 
+    def _count_alone(self, word: str) -> int:
+        """The same for one word, keeping only the places where a piece starts that may go on."""
+        here, going_on = (0.0, 0), []
+        for end, char in enumerate(word, 1):
+            size = len(char.encode("utf-8", "replace"))
+            top, pieces, still = here[0] + size * self.byte_score, here[1] + size, []
+            for start, before, tokens in [(end - 1, *here), *going_on]:
+                score = self.scores.get(word[start:end])
+                if score is not None:
+                    still.append((start, before, tokens))
+                    if before + score >= top and score > -math.inf:
+                        top, pieces = before + score, tokens + 1
+            here, going_on = (top, pieces), still
+        return here[1]
+
 
 def piece_scores(definition: str) -> dict[str, float]:
     """Unigram scores for the pieces of a byte-level vocabulary (a tokenizer JSON text).
