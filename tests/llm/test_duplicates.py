@@ -74,6 +74,42 @@ def test_dedup_lines(spark, documents, no_documents):
     assert dedup_lines(no_documents).count() == 0
 
 
+def _within_one_word(a: list[str], b: list[str]) -> bool:
+    """Whether replacing, adding or leaving out one word makes the two equal."""
+    short, long = sorted((a, b), key=len)
+    if len(long) - len(short) > 1:
+        return False
+    return any(short[:i] + short[i + len(short) + 1 - len(long):] == long[:i] + long[i + 1:] for i in range(len(long)))
+
+
+def test_near_lines_against_every_pair(spark):
+    # Made-up log lines: templates with changing dates and counts, words added, lost and moved.
+    pick, lines = random.Random(9), []
+    for i in range(900):
+        words = [*"report of the night shift for hall".split(), str(i % 3), f"on 2024-05-{pick.randint(1, 28):02}",
+                 *("all machines ran without a stop".split() if i % 4 else ["idle"])]
+        words = " ".join(words).split(" ")
+        for _ in range(pick.choice([0, 0, 1, 2])):
+            at = pick.randrange(len(words))
+            words[at:at + pick.randint(0, 1)] = pick.choice([[], ["maybe"], ["very", "loud"], [""]])
+        lines.append(" ".join(words))
+    docs = [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(300)]
+    want, seen = {}, []
+    for i, text in docs:
+        kept = []
+        for line in text.split("\n"):
+            words = line.split(" ")
+            same = any(line == other for other in seen)
+            near = any(len(words) >= 8 <= len(o.split(" ")) and _within_one_word(words, o.split(" ")) for o in seen)
+            if len(line) < 20 or not (same or near):
+                kept.append(line)
+            seen.append(line)
+        want[i] = "\n".join(kept)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in dedup_lines(table).collect()} == want
+    assert sum(map(bool, want.values())) > 20
+
+
 def test_similar_documents(spark, documents, no_documents):
     pick = random.Random(6)
     base = [[f"v{pick.randrange(500)}" for _ in range(80)] for _ in range(6)]

@@ -1,124 +1,136 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
-
-Distinct lines are joined by segments.  A line is cut into one segment more than the edits
-allowed, so a line within those edits holds at least one segment unchanged, and not far from
-its place.  Each line lists its own segments, and asks with the substrings that could be a
-segment of a line of its length or slightly shorter.  Pairs that meet are verified by a
-banded edit distance.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for one word.
+
+Two lines of n words within one word edit (a word replaced, added or left out) share the first or
+the second half of the shorter one.  So each line is cut into two segments of words, which are
+indexed by the line's length; a line also asks for the segments of lines one word shorter.  Few lines
+find a partner this way.  These are compared by what is left without each of their words: lines that
+are equal then are near copies of each other, and all but the earliest go.  No pairs are formed, so
+thousands of lines from one template cost no more than as many other lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.llm.shared import bloom_blocks, maybe_listed
 from weft.operators.groups import join_groups
 from weft.sources.writers import save
 
-COUNTED = "eainstro"  # letters whose counts tell most lines apart before they are compared
+LINE = ["id", "check"]  # two hashes that stand for a line's text
+PLACE = ["doc", "version", "place"]
+
 
+def segment_keys(line: Column, near_words: int) -> list[Column]:
+    """Hashes of the line's two segments, and of those it asks for in lines one word shorter.
 
-def _segments(size: Column, parts: int) -> list[tuple[Column, Column]]:
-    """(start from 1, length) of each of the even ``parts`` of a line; the last are longer."""
-    base, longer = F.floor(size / parts), size % parts
-    return [(base * i + F.greatest(F.lit(0), longer - (parts - i)) + 1,
-             base + F.when(longer >= parts - i, 1).otherwise(0)) for i in range(parts)]
+    Null where a line would have fewer than ``near_words`` words.
+    """
+    words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    keys = []
+    for size in (words, words - 1):
+        half = F.floor(size / 2).cast("int")
+        for i, count in enumerate((half, half - size.cast("int"))):
+            part = F.call_function("substring_index", line, F.lit(" "), count)
+            keys.append(F.when(size >= near_words, F.xxhash64(size, F.lit(i), part)))
+    return keys
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Array of (key, listed): a line's own segments, and the substrings it asks with.  Where a
-    substring would not fit the line, the entry is null.
+def _without_one_word(lines: DataFrame) -> DataFrame:
+    """``key, kind`` and the columns of each line but ``line``: hashes of it without each of its words.
 
-    The line asks for lines up to ``edits`` characters shorter.  Where it asks for its own
-    length at a segment's own place, the listed entry serves for both.
+    Lines that differ in a word share a key of kind "replaced".  A line of kind "whole" shares its
+    key with the lines, of kind "shorter", that are it and one word more.
+    """
+    own = [F.col(c) for c in lines.columns if c != "line"]
+    words = lines.select(*own, F.size(F.split("line", " ")).alias("words"), F.posexplode(F.split("line", " ")).alias("at", "word"))
+    words = words.withColumns({"here": F.xxhash64("at", "word"), "moved": F.xxhash64(F.col("at") - 1, "word")})
+    line = Window.partitionBy(*LINE)
+    upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.bit_xor("here").over(upto).bitwiseXOR(F.col("here"))
+    after = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(upto))
+    sums = words.select(*own, "words", "at", F.bit_xor("here").over(line).alias("all"), "here",
+                        before.bitwiseXOR(after).alias("shorter"))
+    kinds = F.array(
+        F.struct(F.lit("replaced").alias("kind"),
+                 F.xxhash64("words", "at", F.col("all").bitwiseXOR(F.col("here"))).alias("key")),
+        F.struct(F.lit("shorter").alias("kind"), F.xxhash64(F.col("words") - 1, "shorter").alias("key")),
+        F.when(F.col("at") == 0, F.struct(F.lit("whole").alias("kind"), F.xxhash64("words", "all").alias("key"))))
+    return sums.select(*own, F.explode(kinds).alias("found")).where("found IS NOT NULL").select(*own, "found.*")
+
+
+def near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, check`` of the lines within one word edit of an earlier one.
+
+    ``distinct`` has ``id, check, first`` (place of the first copy) and ``keys``; ``docs`` has
+    ``doc, version, lines``.
     """
-    size, parts, keys = F.char_length(line), edits + 1, []
-    for shorter in range(edits + 1):
-        for i, (start, length) in enumerate(_segments(size - shorter, parts)):
-            left, right = i, edits - i  # edits that can lie before and after the segment
-            for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                at = (start + shift).cast("int")
-                key = F.xxhash64(size - shorter, F.lit(i), F.substring(line, at, length.cast("int")))
-                keys.append(F.when((at >= 1) & (at + length - 1 <= size), F.struct(
-                    key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("listed"))))
-    return F.array(*keys)
-
-
-def letter_counts(line: Column) -> Column:
-    """Counts of the ``COUNTED`` letters, each modulo 256, in one long."""
-    out = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        out = out.bitwiseOR(F.shiftleft((count % 256).cast("long"), 8 * i))
-    return out
-
-
-def _count_gap(a: Column, b: Column) -> Column:
-    """A lower bound of how far two lines' letter counts are apart; an edit moves it by 2."""
-    gap = F.lit(0)
-    for i in range(len(COUNTED)):
-        one, two = (F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255)) for x in (a, b))
-        gap += F.least(F.abs(one - two), 256 - F.abs(one - two))
-    return gap
-
-
-def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of lines that may be within ``edits``; ``lines`` has ``id, letters,
-    keys``."""
-    keyed = lines.select("id", "letters", F.explode("keys").alias("k")).where("k IS NOT NULL").select(
-        "id", "letters", F.col("k.key").alias("key"), F.col("k.listed").alias("listed"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & F.col("a.listed")
-                  & (F.col("a.id") != F.col("b.id"))
-                  & (_count_gap(F.col("a.letters"), F.col("b.letters")) <= 2 * edits)).select(
-        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-
-
-def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, id_col: str = "doc_id",
+    keyed = distinct.select(*LINE, "first", F.explode("keys").alias("key")).where("key IS NOT NULL")
+    shared = save(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                           F.count("*").alias("rows")).where("low <> high").select("key", "rows"),
+                  "shared-segments")
+    total, count = (shared.agg(F.sum("rows"), F.count("*")).first()[i] or 0 for i in (0, 1))
+    asked = maybe_listed(keyed, ["key"], bloom_blocks(shared, ["key"], count), count)
+    found = save(join_groups(asked, shared, "key", "rows", total).where("rows IS NOT NULL").select(
+        *LINE, "first.*").distinct(), "lines-to-compare")
+
+    count = found.count()
+    texts = docs.select("doc", "version", F.posexplode("lines").alias("place", "line"))
+    texts = maybe_listed(texts, PLACE, bloom_blocks(found, PLACE, count), count).alias("t")
+    same = F.col("t.doc").eqNullSafe(F.col("f.doc"))
+    for column in PLACE[1:]:
+        same &= F.col(f"t.{column}") == F.col(f"f.{column}")
+    compared = texts.join(found.alias("f"), same).select(
+        *LINE, F.struct(*[F.col(f"f.{c}") for c in PLACE]).alias("first"), "line").dropDuplicates(LINE)
+
+    rows = save(_without_one_word(compared), "lines-without-a-word")
+    whole = F.col("kind") == "whole"
+    groups = save(rows.groupBy("key").agg(
+        F.min(F.when(whole, F.col("first"))).alias("whole_first"), F.min(F.when(~whole, F.col("first"))).alias("other_first"),
+        F.count("*").alias("rows")).where("rows > 1"), "near-line-groups")
+    earlier = F.when(F.col("kind") == "shorter", F.col("whole_first")).otherwise(F.col("other_first"))
+    count = groups.count()
+    rows = maybe_listed(rows, ["key"], bloom_blocks(groups, ["key"], count), count)
+    return join_groups(rows, groups, "key", "rows", groups.agg(F.sum("rows")).first()[0] or 0).where(
+        earlier < F.col("first")).select(LINE).distinct()
+
+
+def dedup_lines(docs: DataFrame, near_words: int = 8, min_chars: int = 20, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one.
 
     Lines are ordered by document id, then place.  A line of at least ``min_chars``
-    characters goes if an earlier line is equal or if a line first seen earlier is within
-    ``edits`` insertions, deletions or replacements.  Shorter lines stay, even exact repeats:
-    blank lines, closing brackets, list marks and one-word answers recur in texts that need
-    each of them.  Columns and rows are those of ``docs``.  A text that loses all its lines becomes empty; null and empty
-    texts stay as they are.  Rows without an id come first; rows equal in id and text count
+    characters goes if an earlier line is equal.  One of at least ``near_words`` words also goes if
+    a line first seen earlier, of at least as many words, has one word replaced, added or left out.
+    In shorter lines, one word can make all the difference.  Lines below ``min_chars`` stay, even
+    exact repeats: blank lines, closing brackets, list marks and one-word answers recur in texts that
+    need each of them.  Words are what single blanks part.
+
+    Columns and rows are those of ``docs``.  A text that loses all its lines becomes empty; null and
+    empty texts stay as they are.  Rows without an id come first; rows equal in id and text count
     as one document.
     """
     id_, text = F.col(id_col), F.col(text_col)
-    lines = docs.select(id_.alias("doc"), F.xxhash64(text).alias("version"),
-                        F.posexplode(F.split(text, "\n")).alias("place", "line")).where(
-        F.char_length("line") >= min_chars)
-    digest = F.unhex(F.md5("line"))
-    distinct = save(lines.groupBy(digest.alias("digest")).agg(
-        F.min(F.struct("doc", "version", "place")).alias("first"), F.count("*").alias("copies"),
-        F.first(F.struct(F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"),
-                         segment_keys(F.col("line"), edits).alias("keys"))).alias("about")),
-        "distinct-lines")
-
-    pairs = save(near_pairs(distinct.select("about.*"), edits), "near-lines")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    count = 2 * pairs.count()
-    texts = maybe_listed(lines.select(F.xxhash64("line").alias("id"), "line"), ["id"],
-                         bloom_blocks(ends, ["id"], count), count)
-    texts = save(texts.join(ends.distinct(), "id").distinct().join(
-        distinct.select(F.col("about.id").alias("id"), "digest", "first"), "id").where(
-        digest == F.col("digest")), "near-line-texts")
-    a, b = texts.alias("x"), texts.alias("y")
-    later = pairs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).where(
-        F.levenshtein("x.line", "y.line", edits) >= 0).select(
-        F.when(F.col("x.first") > F.col("y.first"), F.col("x.digest")).otherwise(
-            F.col("y.digest")).alias("digest")).distinct().withColumn("near", F.lit(True))
-
-    repeated = save(distinct.select("digest", "first", "copies").join(later, "digest", "left").where(
-        "copies > 1 OR near"), "repeated-lines")
+    texts = docs.select(id_.alias("doc"), F.xxhash64(text).alias("version"), F.split(text, "\n").alias("lines"))
+    line = F.col("line")
+    names = [f"key{i}" for i in range(4)]
+    lines = save(texts.select("doc", "version", F.posexplode("lines").alias("place", "line")).where(
+        F.char_length(line) >= min_chars).select(
+        *PLACE, F.xxhash64(line).alias("id"), F.xxhash64(F.lit(1), line).alias("check"),
+        *[key.alias(name) for name, key in zip(names, segment_keys(line, near_words))]), "lines")
+    distinct = save(lines.groupBy(*LINE).agg(
+        F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"),
+        *[F.max(name).alias(name) for name in names]).select(
+        *LINE, "first", "copies", F.array(*names).alias("keys")), "distinct-lines")
+
+    near = near_lines(distinct, texts).withColumn("near", F.lit(True))
+    repeated = save(distinct.select(*LINE, "first", "copies").join(near, LINE, "left").where(
+        "copies > 1 OR near").withColumn("line", F.concat_ws(" ", *LINE)), "repeated-lines")
     total, count = (repeated.agg(F.sum("copies"), F.count("*")).first()[i] or 0 for i in (0, 1))
-    places = maybe_listed(lines.select("doc", "version", "place", digest.alias("digest")), ["digest"],
-                          bloom_blocks(repeated, ["digest"], count), count)
-    gone = join_groups(places, repeated, "digest", "copies", total).where(
-        F.col("near") | (F.col("first") != F.struct("doc", "version", "place")))
+    places = maybe_listed(lines.select(*PLACE, *LINE), LINE, bloom_blocks(repeated, LINE, count), count).select(
+        *PLACE, F.concat_ws(" ", *LINE).alias("line"))
+    gone = join_groups(places, repeated.drop(*LINE), "line", "copies", total).where(
+        F.col("near") | (F.col("first") != F.struct(*PLACE)))
     gone = gone.groupBy("doc", "version").agg(F.array_sort(F.collect_set("place")).alias("gone"))
 
     others = [F.col(c) for c in docs.columns if c != text_col]
