@@ -19,6 +19,7 @@ from weft.sources.writers import save
 
 LINE = ["id", "check"]  # two hashes that stand for a line's text
 PLACE = ["doc", "version", "place"]
+REPLACED, SHORTER, WHOLE = range(3)
 
 
 def segment_keys(line: Column, near_words: int) -> list[Column]:
@@ -37,26 +38,33 @@ def segment_keys(line: Column, near_words: int) -> list[Column]:
 
 
 def _without_one_word(lines: DataFrame) -> DataFrame:
-    """``key, kind`` and the columns of each line but ``line``: hashes of it without each of its words.
+    """``key, kind, id, check, first``: hashes of each line without each of its words.
 
-    Lines that differ in a word share a key of kind "replaced".  A line of kind "whole" shares its
-    key with the lines, of kind "shorter", that are it and one word more.
+    Lines that differ in a word share a key of kind ``REPLACED``.  A line of kind ``WHOLE`` shares its
+    key with the lines, of kind ``SHORTER``, that are it and one word more.  ``lines`` tells by
+    ``before`` and ``after`` which half of a line can hold the word in question.
     """
-    own = [F.col(c) for c in lines.columns if c != "line"]
-    words = lines.select(*own, F.size(F.split("line", " ")).alias("words"), F.posexplode(F.split("line", " ")).alias("at", "word"))
-    words = words.withColumns({"here": F.xxhash64("at", "word"), "moved": F.xxhash64(F.col("at") - 1, "word")})
-    line = Window.partitionBy(*LINE)
-    upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.bit_xor("here").over(upto).bitwiseXOR(F.col("here"))
-    after = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(upto))
-    sums = words.select(*own, "words", "at", F.bit_xor("here").over(line).alias("all"), "here",
-                        before.bitwiseXOR(after).alias("shorter"))
-    kinds = F.array(
-        F.struct(F.lit("replaced").alias("kind"),
-                 F.xxhash64("words", "at", F.col("all").bitwiseXOR(F.col("here"))).alias("key")),
-        F.struct(F.lit("shorter").alias("kind"), F.xxhash64(F.col("words") - 1, "shorter").alias("key")),
-        F.when(F.col("at") == 0, F.struct(F.lit("whole").alias("kind"), F.xxhash64("words", "all").alias("key"))))
-    return sums.select(*own, F.explode(kinds).alias("found")).where("found IS NOT NULL").select(*own, "found.*")
+    own = [*LINE, "first"]
+    parts = lines.select(*own, "before", "after", F.split("line", " ").alias("parts"))
+    words = parts.select(*own, "before", "after", F.size("parts").alias("words"),
+                         F.posexplode("parts").alias("at", "word")).withColumns(
+        {"here": F.xxhash64("at", "word"), "moved": F.xxhash64(F.col("at") - 1, "word")}).drop("word")
+    line = Window.partitionBy(*LINE).orderBy("at")
+    upto, whole = (line.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    sums = words.withColumns({
+        "all": F.bit_xor("here").over(whole), "moved_all": F.bit_xor("moved").over(whole),
+        "here_upto": F.bit_xor("here").over(upto), "moved_upto": F.bit_xor("moved").over(upto)})
+    others = F.col("all").bitwiseXOR(F.col("here"))
+    shorter = F.col("here_upto").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("moved_all")).bitwiseXOR(F.col("moved_upto"))
+    middle = F.floor((F.col("words") - 1) / 2)
+    asked = (F.col("after") & (F.col("at") >= middle)) | (F.col("before") & (F.col("at") <= middle))
+
+    def key(kind: int, when: Column, *parts: str | Column) -> Column:
+        return F.when(when, F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("key")))
+
+    keys = F.array(key(REPLACED, asked, "words", "at", others), key(SHORTER, asked, F.col("words") - 1, shorter),
+                   key(WHOLE, F.col("at") == 0, "words", "all"))
+    return sums.select(*own, F.explode(keys).alias("found")).where("found IS NOT NULL").select(*own, "found.*")
 
 
 def near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
@@ -65,14 +73,15 @@ def near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     ``distinct`` has ``id, check, first`` (place of the first copy) and ``keys``; ``docs`` has
     ``doc, version, lines``.
     """
-    keyed = distinct.select(*LINE, "first", F.explode("keys").alias("key")).where("key IS NOT NULL")
+    keyed = distinct.select(*LINE, "first", F.posexplode("keys").alias("segment", "key")).where("key IS NOT NULL")
     shared = save(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
                                            F.count("*").alias("rows")).where("low <> high").select("key", "rows"),
                   "shared-segments")
     total, count = (shared.agg(F.sum("rows"), F.count("*")).first()[i] or 0 for i in (0, 1))
     asked = maybe_listed(keyed, ["key"], bloom_blocks(shared, ["key"], count), count)
-    found = save(join_groups(asked, shared, "key", "rows", total).where("rows IS NOT NULL").select(
-        *LINE, "first.*").distinct(), "lines-to-compare")
+    second = F.col("segment") % 2 == 1  # equal in the second half, so the word is in the first
+    found = save(join_groups(asked, shared, "key", "rows", total).where("rows IS NOT NULL").select(*LINE, "first.*", "segment").groupBy(
+        *LINE, *PLACE).agg(F.max(second).alias("before"), F.max(~second).alias("after")), "lines-to-compare")
 
     count = found.count()
     texts = docs.select("doc", "version", F.posexplode("lines").alias("place", "line"))
@@ -81,14 +90,14 @@ def near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     for column in PLACE[1:]:
         same &= F.col(f"t.{column}") == F.col(f"f.{column}")
     compared = texts.join(found.alias("f"), same).select(
-        *LINE, F.struct(*[F.col(f"f.{c}") for c in PLACE]).alias("first"), "line").dropDuplicates(LINE)
+        *LINE, F.struct(*[F.col(f"f.{c}") for c in PLACE]).alias("first"), "before", "after", "line").dropDuplicates(LINE)
 
     rows = save(_without_one_word(compared), "lines-without-a-word")
-    whole = F.col("kind") == "whole"
+    whole = F.col("kind") == WHOLE
     groups = save(rows.groupBy("key").agg(
         F.min(F.when(whole, F.col("first"))).alias("whole_first"), F.min(F.when(~whole, F.col("first"))).alias("other_first"),
         F.count("*").alias("rows")).where("rows > 1"), "near-line-groups")
-    earlier = F.when(F.col("kind") == "shorter", F.col("whole_first")).otherwise(F.col("other_first"))
+    earlier = F.when(F.col("kind") == SHORTER, F.col("whole_first")).otherwise(F.col("other_first"))
     count = groups.count()
     rows = maybe_listed(rows, ["key"], bloom_blocks(groups, ["key"], count), count)
     return join_groups(rows, groups, "key", "rows", groups.agg(F.sum("rows")).first()[0] or 0).where(
@@ -100,9 +109,9 @@ def dedup_lines(docs: DataFrame, near_words: int = 8, min_chars: int = 20, id_co
     """``docs`` without the lines that repeat an earlier one.
 
     Lines are ordered by document id, then place.  A line of at least ``min_chars``
-    characters goes if an earlier line is equal.  One of at least ``near_words`` words also goes if
-    a line first seen earlier, of at least as many words, has one word replaced, added or left out.
-    In shorter lines, one word can make all the difference.  Lines below ``min_chars`` stay, even
+    characters goes if an earlier line is equal.  It also goes if a line first seen earlier is equal
+    but for one word replaced, added or left out, and both have at least ``near_words`` words; in
+    shorter lines, one word can make all the difference.  Lines below ``min_chars`` stay, even
     exact repeats: blank lines, closing brackets, list marks and one-word answers recur in texts that
     need each of them.  Words are what single blanks part.
 
