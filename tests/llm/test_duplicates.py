@@ -132,10 +132,21 @@ def test_similar_documents(spark, documents, no_documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == \
         {i: (len(sets[i]), low[i]) for i in low}
     odd = {r["doc_id"]: r["component_id"] for r in similar_documents(documents).collect()}
-    assert odd[6] == odd[7] == 5 and odd[0] == 0 and odd[8] == 8 and None not in odd
+    assert odd[6] == odd[7] == 5 and odd[0] == 0 and odd[8] == 8 and odd[None] is None
+    assert similar_documents(documents).count() == documents.count()
     assert similar_documents(no_documents).count() == 0
 
 
+def test_documents_that_share_passages_in_a_chain(spark):
+    # Made-up: each text is two of three passages of the next; then some near copies of text 50.
+    pick = random.Random(10)
+    passages = [" ".join(f"p{pick.randrange(9000)}" for _ in range(40)) for _ in range(303)]
+    texts = [" ".join(passages[i:i + 3]) for i in range(300)]
+    texts += [texts[50].replace("p", "q", i % 4) + " end" * i for i in range(1, 9)]
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i if i < 300 else 50 for i in range(308)}
+
+
 def test_near_vectors(spark):
     pick = np.random.default_rng(7)
     base = pick.standard_normal((8, 16))

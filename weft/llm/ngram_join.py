@@ -4,9 +4,11 @@ The set of all n-grams is cut into fragments by hash.  Each fragment counts, on
 how many documents hold each of its n-grams.  With these counts, every document ranks its
 n-grams from rare to common.  Two sets of high Jaccard similarity share one of their
 first (rarest) n-grams, so documents that share none of those can't link; most documents
-drop out here.  The rest falls into small candidate clusters.  Within a cluster, overlaps
-are counted fragment by fragment and summed per pair.  A cluster above ``SLICE`` documents
-is cut into slices, and each pair of slices is a task of its own.
+drop out here.  The others are first compared with the smallest document that holds the same
+rare n-gram, which connects most near copies.  Then only the n-grams that still stand in
+unconnected documents are left, and all their documents are compared.  Overlaps are counted
+fragment by fragment and summed per pair.  An n-gram in more than ``SLICE`` documents is
+dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -229,6 +231,11 @@ def spanning_links(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def _alike(shared: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of the sizes ``one`` and ``other`` with ``shared`` n-grams link."""
+    return 100 * shared >= percent * (one + other - shared)
+
+
 def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links within one pair of slices, as few as connect the same documents."""
 
@@ -236,14 +243,27 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
         ids = table.column("doc_id").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
         sizes = np.array([len(s) for s in sets])
-        shared = overlaps(sets, sets)
-        label = spanning_links(
-            100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
+        label = spanning_links(_alike(overlaps(sets, sets), sizes[:, None], sizes[None, :], percent))
         return pa.table({"a": ids, "b": ids[label]})
 
     return run
 
 
+def _star_linker(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between one document, ``low``, and the others of a slice."""
+
+    def run(table: pa.Table) -> pa.Table:
+        low, ids = table.column("low")[0].as_py(), table.column("doc_id").to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
+        middle = sets[int(np.flatnonzero(ids == low)[0])]
+        shared = np.array([np.count_nonzero(middle[np.minimum(np.searchsorted(middle, s), len(middle) - 1)] == s)
+                           for s in sets])
+        found = ids[_alike(shared, np.array([len(s) for s in sets]), len(middle), percent)]
+        return pa.table({"a": found, "b": np.full(len(found), low)})
+
+    return run
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` / 100.
@@ -252,8 +272,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: st
     row per document: ``doc_id, n_shingles`` (the size of its set) and ``component_id``, the
     smallest id reachable by links, its own included.  Null and empty texts have no n-grams
     and link with nothing.  Rows that repeat an id are compared one by one; a link of one of
-    them is a link of that id.  Rows without an id are left out.
+    them is a link of that id.  Rows without an id link with nothing and have no component.
     """
+    nameless = docs.where(F.col(id_col).isNull()).select(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     blocks = save(texts.mapInArrow(
@@ -281,26 +302,50 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: st
     rows = sets.select("doc_id", "n_shingles", F.when(
         F.col("keys").isNotNull(), F.sha2("grams", 256)).alias("digest"))
     return join_groups(rows, found, "digest", "copies", rows.count()).select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).union(
+        nameless.mapInArrow(_size_writer(n), "doc_id long, n_shingles long, component_id long"))
+
+
+def _size_writer(n: int) -> Callable:
+    """The set size of each text, without an id or component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [int(ngram_hashes([text.as_py()], n)[1][0]) for text in batch.column(0)]
+            none = pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(sizes, pa.int64()), none],
+                                             ["doc_id", "n_shingles", "component_id"])
+
+    return run
 
 
 def _links(first: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the documents of each component."""
     keyed = first.select("doc_id", F.explode("keys").alias("key"))
-    lowest = keyed.groupBy("key").agg(F.min("doc_id").alias("b"))
-    clusters = components(keyed.join(lowest, "key").select(F.col("doc_id").alias("a"), "b"),
-                          "clusters")
-    clusters = save(clusters.union(clusters.select("component_id", "component_id").distinct()),
-                    "clusters")
-    sizes = clusters.groupBy("component_id").agg(F.count("*").alias("members"))
-    members = first.join(clusters, first["doc_id"] == clusters["id"]).select(
-        "doc_id", "grams", "component_id")
-    sliced = join_groups(members, sizes.withColumn(
-        "slices", F.ceil(F.col("members") / SLICE).cast("int")), "component_id", "members",
-        clusters.count())
-    own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")
-    pairs = sliced.withColumn("own", own).withColumn("other", F.explode(
-        F.sequence(F.lit(0), F.col("slices") - 1)))
-    return pairs.select("component_id", F.least("own", "other").alias("low"),
-                        F.greatest("own", "other").alias("high"), "doc_id", "grams").groupBy(
-        "component_id", "low", "high").applyInArrow(_linker(percent), "a long, b long")
+    lowest = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("members"))
+    stars = save(join_groups(keyed, lowest, "key", "members", keyed.count()).where("doc_id <> low").select(
+        "low", "doc_id").distinct(), "ngram-stars")
+    slices = stars.groupBy("low").agg(F.count("*").alias("members")).withColumn(
+        "slices", F.ceil(F.col("members") / SLICE).cast("int"))
+    dealt = join_groups(stars, slices, "low", "members", stars.count()).select(
+        "low", "doc_id", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int").alias("slice"))
+    dealt = dealt.union(dealt.select("low", F.col("low").alias("doc_id"), "slice").distinct())
+    links = save(dealt.join(first.select("doc_id", "grams"), "doc_id").groupBy("low", "slice").applyInArrow(
+        _star_linker(percent), "a long, b long"), "star-links")
+
+    linked = components(links, "star-groups").withColumnRenamed("id", "doc_id")
+    grouped = keyed.join(linked, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
+    # N-grams that stand in the same documents are one and the same group.
+    open_ = save(grouped.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("low <> high").groupBy("who", "members").agg(
+        F.min("key").alias("key")).select("key", "members"), "open-ngrams")
+    if open_.isEmpty():
+        return links
+    met = join_groups(keyed, open_.withColumn("slices", F.ceil(F.col("members") / SLICE).cast("int")), "key",
+                      "members", open_.agg(F.sum("members")).first()[0]).where("slices IS NOT NULL")
+    pairs = met.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    tasks = pairs.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id")
+    return links.union(tasks.join(first.select("doc_id", "grams"), "doc_id").groupBy("key", "low", "high").applyInArrow(
+        _linker(percent), "a long, b long"))
