@@ -7,7 +7,7 @@ first (rarest) n-grams, so documents that share none of those can't link; most d
 drop out here.  The others are first compared with the smallest document that holds the same
 rare n-gram, which connects most near copies.  Then only the n-grams that still stand in
 unconnected documents are left, and all their documents are compared.  Overlaps are counted
-fragment by fragment and summed per pair.  An n-gram in more than ``SLICE`` documents is
+fragment by fragment and summed per pair.  More than ``SLICE`` documents with one n-gram are
 dealt to many tasks.
 """
 
@@ -335,17 +335,19 @@ def _links(first: DataFrame, percent: int) -> DataFrame:
 
     linked = components(links, "star-groups").withColumnRenamed("id", "doc_id")
     grouped = keyed.join(linked, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-    # N-grams that stand in the same documents are one and the same group.
     open_ = save(grouped.groupBy("key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("low <> high").groupBy("who", "members").agg(
-        F.min("key").alias("key")).select("key", "members"), "open-ngrams")
+        F.min("group").alias("group"), F.max("group").alias("other"), F.min("doc_id").alias("low"),
+        F.count("*").alias("members")).where("`group` <> other").select("key", "low", "members"), "open-ngrams")
     if open_.isEmpty():
         return links
-    met = join_groups(keyed, open_.withColumn("slices", F.ceil(F.col("members") / SLICE).cast("int")), "key",
-                      "members", open_.agg(F.sum("members")).first()[0]).where("slices IS NOT NULL")
-    pairs = met.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")).withColumn(
+    # All documents of the n-grams with the same smallest document are compared at once.
+    met = save(join_groups(keyed, open_, "key", "members", keyed.count()).where("low IS NOT NULL").select(
+        "low", "doc_id").distinct(), "open-documents")
+    sizes = met.groupBy("low").agg(F.count("*").alias("members")).withColumn(
+        "slices", F.ceil(F.col("members") / SLICE).cast("int"))
+    pairs = join_groups(met, sizes, "low", "members", met.count()).withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tasks = pairs.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id")
-    return links.union(tasks.join(first.select("doc_id", "grams"), "doc_id").groupBy("key", "low", "high").applyInArrow(
+    tasks = pairs.select("low", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id")
+    return links.union(tasks.join(first.select("doc_id", "grams"), "doc_id").groupBy("low", "one", "two").applyInArrow(
         _linker(percent), "a long, b long"))
