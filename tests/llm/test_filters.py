@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from weft.llm.licences import KNOWN_LICENCES, known_digests, scan_licences
 from weft.llm.quality import score_documents, train
@@ -97,3 +98,12 @@ def test_licence_files_with_titles(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
     got = scan_licences(docs, known_digests(spark, KNOWN_LICENCES)).orderBy("doc_id").collect()
     assert [r["licence"] for r in got] == [name for name, _ in files]
+
+
+def test_licences_wrapped_at_any_width(spark):
+    texts = dict((name, text) for name, text in KNOWN_LICENCES if "\n" in text) | {"BSD-2-Clause": BSD_2_CLAUSE}
+    rows = [(name, "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n")))
+            for name, text in texts.items() for width in range(60, 101)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = scan_licences(docs, known_digests(spark, KNOWN_LICENCES)).orderBy("doc_id").collect()
+    assert [r["licence"] for r in got] == [name for name, _ in rows]

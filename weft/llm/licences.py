@@ -61,13 +61,18 @@ EQUIVALENT_SPELLINGS = {
 }
 
 
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}©\n]*(copyright\b(?!,? (?:notice|holder|owner|law|licen|statement|and|or|on|in|interest|"
+                  r"disclaimer|treaty|permission|to|of|is|for|the|that|which|under|if)|\W*$)|\(c\)|©)[^\n]*$")
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words of ``text``, one space between them, without copyright lines.
 
-    A copyright line starts with "Copyright" or a copyright sign.  Punctuation parts
-    words, and equivalent spellings become the same.
+    A copyright line starts with "Copyright" or a copyright sign.  A line that starts with
+    "copyright holders" or the like is part of a sentence and stays, so it doesn't matter where a
+    text is wrapped.  Punctuation parts words, and equivalent spellings become the same.
     """
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©\n]*(copyright\b(?! notice)|\(c\)|©)[^\n]*$", " ")
+    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, same in EQUIVALENT_SPELLINGS.items():
         out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {same} "))
@@ -88,6 +93,21 @@ def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFram
         spark.createDataFrame(listed, "digest string, licence string")).dropDuplicates(["digest"])
 
 
+def digests_of_files(spark: SparkSession, folder: str, names: dict[str, str]) -> DataFrame:
+    """``licence, digest`` of the licence texts in ``folder``, as ``DIGESTS_FILE`` lists them.
+
+    ``names`` maps file names to SPDX identifiers.  Each text counts with and without its title, with and
+    without what follows its last term, and with web addresses of either kind.
+    """
+    files = [(name, (Path(folder) / file).read_text(encoding="utf-8")) for file, name in names.items()]
+    texts = spark.createDataFrame(files, "licence string, text string")
+    title, end = r"\A\s*([^\n]+\n)+\s*\n", r"(?s)\n\s*(END OF TERMS AND CONDITIONS).*\z"
+    for changed in (F.regexp_replace("text", title, ""), F.regexp_replace("text", end, "\n$1"),
+                    F.regexp_replace("text", end, ""), F.replace("text", F.lit("https:"), F.lit("http:"))):
+        texts = texts.union(texts.select("licence", changed))
+    return texts.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+
+
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Documents that are a known licence text as a whole, or hold one as a line.

@@ -67,7 +67,7 @@ def ngram_hashes(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.searchsorted(starts, ends_of_text), prepend=0)
     first = np.cumsum(counts) - counts
     grams = np.zeros(len(words), np.uint64)
-    for i in range(n):
+    for i in range(min(n, len(words))):
         grams[:len(words) - i] = _mix(grams[:len(words) - i] * _ODD + words[i:] + np.uint64(1))
     owner = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(words)) - first[owner]
