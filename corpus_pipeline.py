@@ -29,9 +29,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of documents with similar word 5-grams, the one with the smallest id."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of documents with similar word 5-grams, the one with the smallest id.
+
+    Documents without an id count as later than all others.  Of rows equal in id and text, one stays.
+    """
+    late = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    numbered = docs.withColumn("_number", F.coalesce("doc_id", late))
+    found = save(similar_documents(numbered, id_col="_number").withColumnRenamed("doc_id", "_number"), "near-copies")
+    copies = found.where("_number <> component_id").select("_number").distinct()
+    kept = numbered.join(copies, "_number", "left_anti")
+    repeated = found.groupBy("_number").count().where("count > 1").select("_number")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_number", "left_semi").dropDuplicates(["_number", "text"])
+        kept = kept.join(repeated, "_number", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
