@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -185,7 +186,7 @@ def shifts(before: Centroids, after: Centroids) -> dict[int, float]:
     return {c: math.hypot(x - old[c][0], y - old[c][1]) for c, x, y in after}
 
 
-def run(points: DataFrame, init: Centroids, max_iter: int, tol: float | None,
+def run(points: DataFrame | GriddedPoints, init: Centroids, max_iter: int, tol: float | None,
         on_step=None, start_iteration: int = 0) -> KMeansRun:
     """Iterate from ``init``: exactly ``max_iter`` steps when ``tol`` is None,
     else until every surviving centroid moved at most ``tol``.
@@ -193,7 +194,7 @@ def run(points: DataFrame, init: Centroids, max_iter: int, tol: float | None,
     ``on_step(iteration, centroids)`` is called after each step (used to
     save progress).
     """
-    gridded = GriddedPoints(points)
+    gridded = points if isinstance(points, GriddedPoints) else GriddedPoints(points)
     cents = list(init)
     result = KMeansRun(cents, start_iteration)
     for it in range(start_iteration + 1, max_iter + 1):
@@ -273,3 +274,22 @@ def random_centroids(k: int, seed: int, low: int = 0, high: int = 9999) -> Centr
     rng = random.Random(seed)
     return [(i + 1, float(rng.randint(low, high)), float(rng.randint(low, high)))
             for i in range(k)]
+
+
+def compare_k(points: DataFrame, init: DataFrame, ks: Sequence[int] | None = None, max_iter: int = 20,
+              tol: float = 1.0) -> DataFrame:
+    """``k, n_clusters, iteration, converged, cost``: one run to convergence for each number of clusters.
+
+    A run starts from the ``k`` centroids of ``init`` with the smallest ids.  ``ks`` defaults to every
+    number up to all of them.  The points are grouped once for all runs.
+    """
+    cents = sorted(collect_centroids(init))
+    gridded = GriddedPoints(points)
+    rows = []
+    for k in ks or range(1, len(cents) + 1):
+        out = run(gridded, cents[:k], max_iter, tol)
+        cost = with_nearest(gridded.rows.select("x", "y", "n"), out.centroids).agg(
+            F.sum(F.col("best")["d2"] * F.col("n"))).first()[0]
+        rows.append((k, len(out.centroids), out.iterations, out.history[-1]["converged"], float(cost or 0)))
+    return points.sparkSession.createDataFrame(
+        rows, "k int, n_clusters int, iteration int, converged boolean, cost double")

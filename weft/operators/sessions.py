@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.sources.writers import save
+
 BLOCK_CELLS = 4096
 
 
@@ -71,3 +73,21 @@ def sessions_from_cells(cells: DataFrame, gap: int, block: int = BLOCK_CELLS) ->
 def user_sessions(visits: DataFrame, gap: int = 1000) -> DataFrame:
     """Sessions of every visitor over a table of unique visits."""
     return sessions_from_cells(visit_cells(visits, gap), gap)
+
+
+def visitor_retention(log: DataFrame, length: int) -> DataFrame:
+    """``cohort, period, n_visitors, n_active, retention``: who comes back in later periods.
+
+    Time is cut into periods of ``length``.  The visitors whose first visit falls in a period are
+    its cohort.  Each cohort has a row for every period from its own to the last one of the log.
+    """
+    period = F.floor(F.col("access_time") / length)
+    seen = log.select("by_who", period.alias("period")).dropna().groupBy("by_who").agg(
+        F.min("period").alias("cohort"), F.collect_set("period").alias("periods"))
+    active = save(seen.select("cohort", F.explode("periods").alias("period")).groupBy("cohort", "period").agg(
+        F.count(F.lit(1)).alias("n_active")), "active-visitors")
+    sizes = active.where("cohort = period").select("cohort", F.col("n_active").alias("n_visitors"))
+    every = F.sequence("cohort", active.agg(F.max("period")).scalar())
+    return sizes.withColumn("period", F.explode(every)).join(active, ["cohort", "period"], "left").fillna(
+        0, ["n_active"]).select("cohort", "period", "n_visitors", "n_active",
+                                (F.col("n_active") / F.col("n_visitors")).alias("retention"))

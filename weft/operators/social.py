@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import normalise_access_type
+from weft.operators.groups import join_groups
+from weft.sources.writers import save
 
 
 def unique_visits(log: DataFrame) -> DataFrame:
@@ -323,3 +325,36 @@ def merge_new_visits(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def is_true(cond: Column) -> Column:
     """NULL-safe predicate: NULL counts as false."""
     return F.coalesce(cond, F.lit(False))
+
+
+def repair_profiles(profiles: DataFrame) -> DataFrame:
+    """Profiles with one spelling and one country code per nationality, and whether they changed.
+
+    Nationalities are the same if they differ only in case and in blanks around them.  Each takes
+    its most frequent spelling and code, ties to the smallest.  A profile without a nationality gets
+    the one with its country code; of several, the one with most profiles, then the smallest spelling.
+    Repairing the result again changes nothing.
+    """
+    text = F.nullif(F.trim("nationality"), F.lit(""))
+    rows = profiles.select("id", "name", "nationality", "country_code", "hobby", F.coalesce(
+        F.concat(F.lit("name "), F.lower(text)), F.concat(F.lit("code "), F.col("country_code"))).alias("_match"))
+    known = save(rows.where(text.isNotNull()).groupBy("_match", text.alias("text"), "country_code").agg(
+        F.count(F.lit(1)).alias("n")), "nationality-spellings")
+
+    def usual(column: str) -> DataFrame:
+        counts = known.where(F.col(column).isNotNull()).groupBy("_match", column).agg(F.sum("n").alias("n"))
+        return counts.groupBy("_match").agg(F.min(F.struct(-F.col("n"), column))[column].alias(f"usual_{column}"),
+                                            F.sum("n").alias(f"n_{column}"))
+
+    named = save(usual("text").join(usual("country_code"), "_match", "left").select(
+        "_match", "usual_text", "usual_country_code", F.col("n_text").alias("n")), "nationalities")
+    blank = rows.where(text.isNull()).groupBy("_match").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(-F.col("n"), "usual_text"))["usual_text"]
+    coded = named.where("usual_country_code IS NOT NULL").groupBy("usual_country_code").agg(
+        first.alias("usual_text")).withColumn("_match", F.concat(F.lit("code "), F.col("usual_country_code")))
+    lookup = named.union(coded.join(blank, "_match").select(named.columns))
+    found = join_groups(rows, lookup, "_match", "n", rows.count())
+    code = F.when(text.isNull(), F.col("country_code")).otherwise(F.col("usual_country_code"))
+    same = F.col("usual_text").eqNullSafe(F.col("nationality")) & code.eqNullSafe(F.col("country_code"))
+    return found.select("id", "name", F.col("usual_text").alias("nationality"), code.alias("country_code"), "hobby",
+                        (~same).alias("changed"))

@@ -213,3 +213,9 @@ def run_kmeans_job(spark: SparkSession, folder: str, max_iter: int = 20, tol: fl
     points, cents = load(spark, folder, "points", "centroids")
     out = out or RunFolder(spark, "kmeans_job")
     return kmeans_job(points, cents, out.root, max_iter, tol)
+
+
+def run_kmeans_compare_k(spark: SparkSession, folder: str, ks: list[int] | None = None, max_iter: int = 20,
+                         tol: float = 1.0) -> DataFrame:
+    """Final cost of k-means for every number of clusters, to choose one."""
+    return km.compare_k(*load(spark, folder, "points", "centroids"), ks, max_iter, tol)

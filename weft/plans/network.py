@@ -122,3 +122,38 @@ def run_social_report(spark: SparkSession, folder: str, out: RunFolder | None =
             F.lit(i).alias("query"), F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows"),
             total.cast("bigint").alias("total")))
     return reduce(DataFrame.union, sheet)
+
+
+FRIEND_CLOSENESS_SQL = """
+WITH e AS (SELECT person_id AS a, friend_id AS b FROM friendships WHERE person_id <> friend_id
+           UNION SELECT friend_id, person_id FROM friendships WHERE person_id <> friend_id),
+d AS (SELECT a AS id, count(*) AS n FROM e GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS n FROM e x JOIN e y ON x.a = y.a AND x.b < y.b
+      JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+p AS (SELECT id FROM profiles UNION SELECT person_id FROM friendships UNION SELECT friend_id FROM friendships)
+SELECT p.id, coalesce(d.n, 0) AS n_connected, coalesce(t.n, 0) AS n_links,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS closeness
+FROM p LEFT JOIN d ON d.id = p.id LEFT JOIN t ON t.id = p.id
+"""
+
+
+def run_friend_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """For everyone, the share of pairs of their friends who are friends themselves."""
+    return network.friend_closeness(*load(spark, folder, "profiles", "friendships"))
+
+
+PAGE_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT person_id AS id, friend_id AS via FROM friendships WHERE person_id <> friend_id),
+v AS (SELECT DISTINCT by_who, what_page FROM access_log),
+c AS (SELECT f.id, v.what_page AS page_id, count(*) AS n_friends FROM f JOIN v ON v.by_who = f.via
+      WHERE f.id <> v.what_page AND f.id IN (SELECT id FROM profiles)
+        AND v.what_page IN (SELECT id FROM profiles)
+        AND NOT EXISTS (SELECT 1 FROM v o WHERE o.by_who = f.id AND o.what_page = v.what_page)
+      GROUP BY f.id, v.what_page)
+SELECT *, row_number() OVER (PARTITION BY id ORDER BY n_friends DESC, page_id) AS rank FROM c QUALIFY rank <= 10
+"""
+
+
+def run_page_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every profile, the pages it never visited that most of its friends did."""
+    return network.page_suggestions(*load(spark, folder, "profiles", "friendships", "access_log"), k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import social
-from weft.operators.sessions import user_sessions
+from weft.operators.sessions import user_sessions, visitor_retention
 from weft.plans.common import RunFolder, load
 from weft.sources.writers import write_delimited, write_once, write_report, write_table
 
@@ -360,3 +360,47 @@ def run_friend_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each profile's listed friends who list the profile back."""
     profiles, friendships = load(spark, folder, "profiles", "friendships")
     return social.friend_reciprocity(profiles, friendships)
+
+
+VISITOR_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT by_who, CAST(floor(access_time / 100000) AS BIGINT) AS period FROM access_log
+           WHERE by_who IS NOT NULL AND access_time IS NOT NULL),
+c AS (SELECT by_who, min(period) AS cohort FROM v GROUP BY by_who),
+s AS (SELECT cohort, count(*) AS n_visitors FROM c GROUP BY cohort),
+g AS (SELECT cohort, n_visitors, unnest(range(cohort, (SELECT max(period) FROM v) + 1)) AS period FROM s),
+a AS (SELECT cohort, period, count(*) AS n_active FROM v JOIN c USING (by_who) GROUP BY cohort, period)
+SELECT cohort, period, n_visitors, coalesce(n_active, 0) AS n_active,
+       coalesce(n_active, 0) / n_visitors AS retention
+FROM g LEFT JOIN a USING (cohort, period)
+"""
+
+
+def run_visitor_retention(spark: SparkSession, folder: str, length: int = 100_000) -> DataFrame:
+    """Visitors by the period of their first visit, and how many are active in each later one."""
+    return visitor_retention(*load(spark, folder, "access_log"), length)
+
+
+REPAIR_PROFILES_SQL = """
+WITH p AS (SELECT *, nullif(trim(nationality), '') AS text, lower(nullif(trim(nationality), '')) AS key
+           FROM profiles),
+t AS (SELECT key, text FROM p WHERE key IS NOT NULL GROUP BY key, text
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, text) = 1),
+c AS (SELECT key, country_code AS code FROM p WHERE key IS NOT NULL AND country_code IS NOT NULL
+      GROUP BY key, country_code
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, country_code) = 1),
+n AS (SELECT key, t.text, c.code, count(*) AS n FROM p JOIN t USING (key) LEFT JOIN c USING (key)
+      GROUP BY key, t.text, c.code),
+b AS (SELECT code, text FROM n WHERE code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, text) = 1),
+r AS (SELECT p.id, p.name, p.hobby, p.nationality AS old, p.country_code AS old_code,
+             CASE WHEN p.key IS NULL THEN b.text ELSE n.text END AS nationality,
+             CASE WHEN p.key IS NULL THEN p.country_code ELSE n.code END AS country_code
+      FROM p LEFT JOIN n ON n.key = p.key LEFT JOIN b ON b.code = p.country_code)
+SELECT id, name, nationality, country_code, hobby,
+       nationality IS DISTINCT FROM old OR country_code IS DISTINCT FROM old_code AS changed FROM r
+"""
+
+
+def run_repair_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with nationalities and country codes spelt alike and completed from each other."""
+    return social.repair_profiles(*load(spark, folder, "profiles"))
