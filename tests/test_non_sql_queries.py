@@ -92,3 +92,39 @@ def test_header_csv_by_name(spark, tmp_path):
     assert got == [(1, "Ann", 30, 4, 100.5), (2, "Lee, Jo", 41, 2, 2000.0), (5, "Dee", 19, 7, 55.25)]
     bad = {r["line_no"] for r in spark.read.parquet(out.path("quarantine")).collect()}
     assert bad == {4, 5}
+
+
+def test_landing_load_accounts_for_every_line(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    # Made-up files, each with something that doesn't parse; the last folder isn't loaded.
+    landed = {
+        "points/a.txt": ["<1,2>", "<1,2>", "", "oops"], "points/b.txt": ["nothing"],
+        "rects/a.txt": ["<r1,1,1,5,5>", "<r2,1,1>"],
+        "customers/a.csv": ["ID,Name,Age,CountryCode,Salary", "1,Ann,30,4,100.50", "x,Bob,1,1,1", "2"],
+        "centroids/c.txt": ["1:2,3", "2:4.5,5,true", "x"],
+        "records/r.json": ["{", '"id": 1, "name": "Ann"', "}", "{", '"id": oops,', '"name": "Bob"', "}"],
+        "other/o.txt": ["<1,2>"],
+    }
+    _record_lines(spark, folder, [(file, i, text) for file, lines in landed.items()
+                                  for i, text in enumerate(lines, 1)])
+    out = RunFolder(spark, "landing-test", str(tmp_path / "out"))
+    got = {r["file"]: (r["folder"], r["n_loaded"], r["n_rejected"])
+           for r in files.run_landing_load(spark, folder, out=out).collect()}
+    assert got == {"points/a.txt": ("points", 2, 1), "points/b.txt": ("points", 0, 1),
+                   "rects/a.txt": ("rects", 1, 1), "customers/a.csv": ("customers", 1, 2),
+                   "centroids/c.txt": ("centroids", 2, 1), "records/r.json": ("records", 1, 1)}
+    bad = {(r["file"], r["line_no"]) for r in spark.read.parquet(out.path("rejected")).collect()}
+    assert bad == {("points/a.txt", 4), ("points/b.txt", 1), ("rects/a.txt", 2), ("customers/a.csv", 3),
+                   ("customers/a.csv", 4), ("centroids/c.txt", 3), ("records/r.json", 4)}
+
+
+def test_each_number_of_clusters_is_a_run_of_its_own(spark, sf_dir):
+    points, seeds = (read_table(spark, sf_dir, name) for name in ("points", "centroids"))
+    got = {r["k"]: r for r in km.compare_k(points, seeds, [1, 3, 8]).collect()}
+    for k in (3, 8):
+        out = km.run(points, sorted(km.collect_centroids(seeds))[:k], 20, 1.0)
+        cost = km.kmeans_cost(points, km.centroid_frame(spark, out.centroids)).first()["cost"]
+        assert (got[k]["iteration"], got[k]["n_clusters"]) == (out.iterations, len(out.centroids))
+        assert abs(got[k]["cost"] - cost) <= 1e-9 * cost
+    spread = points.agg(F.var_pop("x") + F.var_pop("y"), F.count("*")).first()
+    assert abs(got[1]["cost"] - spread[0] * spread[1]) <= 1e-6 * got[1]["cost"]
