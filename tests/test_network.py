@@ -8,7 +8,7 @@ import pytest
 
 from weft.operators.density import hotspot_regions
 from weft.operators.documents import documents_from_tables, relational_tables
-from weft.operators.network import friend_communities, influence_scores, page_transitions
+from weft.operators.network import degrees_of_separation, friend_communities, influence_scores, page_transitions
 from weft.operators.spatial import covered_cells, grid_join_counts
 from weft.schemas import RAW_PEOPLE
 
@@ -87,3 +87,15 @@ def test_grid_join_counts_equal_brute_force(spark):
               for x, y in spots for _, a, b, c, d in boxes[:2])
     assert tuple(grid_join_counts(points, rects, 20).first()) == (pairs, met)
     assert covered_cells(rects, 20).first()[0] == 3 * 2 + 2 * 1
+
+
+def test_separation_counts_pairs_by_distance(spark):
+    # Sketches of so few people are exact.
+    links = {frozenset(pair) for pair in FRIENDS if pair[0] != pair[1]}
+    near = {i: {i} for i in {*PEOPLE, *(i for pair in FRIENDS for i in pair)}}
+    want = []
+    for _ in range(6):
+        near = {i: set(reached).union(*(near[j] for link in links if i in link for j in link)) for i, reached in near.items()}
+        want.append(sum(len(reached) - 1 for reached in near.values()) / 2)
+    got = {r["hops"]: r["n_pairs_est"] for r in degrees_of_separation(*_tables(spark)).collect()}
+    assert got == pytest.approx(dict(enumerate(want, 1)), rel=0.02)

@@ -157,3 +157,8 @@ SELECT *, row_number() OVER (PARTITION BY id ORDER BY n_friends DESC, page_id) A
 def run_page_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every profile, the pages it never visited that most of its friends did."""
     return network.page_suggestions(*load(spark, folder, "profiles", "friendships", "access_log"), k)
+
+
+def run_degrees_of_separation(spark: SparkSession, folder: str, max_hops: int = 6) -> DataFrame:
+    """Estimated pairs of people within one, two, and up to ``max_hops`` friendships."""
+    return network.degrees_of_separation(*load(spark, folder, "profiles", "friendships"), max_hops)

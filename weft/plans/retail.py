@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weft.operators import transactions as tx_ops
+from weft.operators.segments import customer_segments, segment_profiles
 from weft.plans.common import RunFolder, load
 from weft.sources.writers import write_delimited, write_table
 
@@ -117,3 +118,11 @@ def run_customer_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by spend within their country, with their share of its spend."""
     tx, customers = load(spark, folder, "transactions", "customers")
     return tx_ops.customer_spend_ranking(tx, customers)
+
+
+def run_customer_segments(spark: SparkSession, folder: str, k: int = 5, out: RunFolder | None = None) -> DataFrame:
+    """Customers in ``k`` segments by age, salary and buying; writes a profile of each segment."""
+    out = out or RunFolder(spark, "customer_segments")
+    found = write_table(customer_segments(*load(spark, folder, "customers", "transactions"), k), out.path("customers"))
+    write_table(segment_profiles(found), out.path("segments"))
+    return found.select("id", "segment", "n_transactions", "sum_total")
