@@ -10,7 +10,7 @@ import numpy as np
 from weft.llm.exact_dedup import PatriciaTrie, exact_duplicates
 from weft.llm.line_dedup import dedup_lines
 from weft.llm.ngram_join import similar_documents
-from weft.llm.vector_dedup import near_vectors
+from weft.llm.vector_dedup import DIRECTIONS, _directions, close_pairs, near_vectors
 from weft.operators.groups import components
 
 
@@ -168,3 +168,15 @@ def test_near_vectors(spark):
         want = (count[i], low.get(i, i), low.get(i, i) == i)
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == want
     assert near_vectors(table.where("false")).count() == 0
+
+
+def test_close_pairs_of_many_groups_at_once():
+    pick = np.random.default_rng(3)
+    vectors = pick.standard_normal((300, 16))
+    vectors[::3] = vectors[1::3] + pick.standard_normal((100, 16)) * 0.2
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    groups = np.sort(np.append(np.arange(20), pick.integers(0, 20, 280)))
+    places = vectors @ _directions(16, DIRECTIONS, 3)
+    want = {(a, b) for b in range(300) for a in range(b) if groups[a] == groups[b]
+            and (abs(places[a] - places[b]) <= 0.5).sum() >= 20}
+    assert want and set(zip(*(side.tolist() for side in close_pairs(vectors, groups, 0.5, 20)))) == want
