@@ -7,9 +7,12 @@ import pytest
 
 from test_plans import plan_of
 from weft.functions import plane
-from weft.operators.spatial import grid_join_counts
+from weft.operators import spatial
+from weft.operators.spatial import grid_join_counts, nearest_rectangle
 from weft.sources.tables import read_table
 
+POINTS, RECTS = "x bigint, y bigint", "rect_id string, x1 bigint, y1 bigint, x2 bigint, y2 bigint"
+
 
 def _made_up(seed, n_points, n_rects, extent=300):
     rng = random.Random(seed)
@@ -28,9 +31,32 @@ def test_kernels_equal_all_pairs(monkeypatch, strip):
     sides = [np.array(c) for c in list(zip(*boxes))[1:]]
     inside = [[a <= px <= c and b <= py <= d for _, a, b, c, d in boxes] for px, py in spots]
     assert plane.points_in_boxes(x, y, np.full(len(x), 2), sides).tolist() == [2 * sum(c) for c in zip(*inside)]
+    assert plane.first_box_around(x, y, sides).tolist() == [row.index(True) if any(row) else -1 for row in inside]
+    want = [min((max(a - px, px - c, 0) ** 2 + max(b - py, py - d, 0) ** 2, i)
+                for i, (_, a, b, c, d) in enumerate(boxes)) for px, py in spots]
+    nearest, squares = plane.nearest_box(x, y, sides)
+    assert list(zip(squares.tolist(), nearest.tolist())) == want
 
 
 def test_cell_join_broadcasts_no_exploded_rectangles(spark, sf_dir):
     # The cells of a small file of rectangles can be many times its size.
     plan = plan_of(grid_join_counts(*(read_table(spark, sf_dir, name) for name in ("points", "rectangles")), 20))
     assert "Broadcast" not in plan
+
+
+def test_nearest_rectangle_joins_no_pairs(spark, monkeypatch):
+    spots, boxes = _made_up(3, 300, 60)
+    boxes += [(f"s{i}", 0, 0, 300, 300) for i in range(50)]  # every point of the plane lies in many
+    plans = []
+
+    def saved(df, job):
+        plans.append(plan_of(df))
+        return df.cache()
+
+    monkeypatch.setattr(spatial, "save", saved)
+    got = nearest_rectangle(spark.createDataFrame(spots, POINTS), spark.createDataFrame(boxes, RECTS)).collect()
+    want = {(px, py): min(((max(a - px, px - c, 0) ** 2 + max(b - py, py - d, 0) ** 2) ** 0.5, i)
+                          for i, a, b, c, d in boxes) for px, py in spots}
+    assert {(r["x"], r["y"]): (r["distance"], r["rect_id"]) for r in got} == want
+    assert sum(r["n_points"] for r in got) == len(spots)
+    assert len(plans) > 1 and not any("Join" in plan for plan in plans)
