@@ -11,6 +11,8 @@ keeps a shuffle join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -252,20 +254,24 @@ def access_type_counts(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def approx_distinct_pages_per_user(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pages per visitor.
+def _approx_distinct(log: DataFrame, key: str, column: str, name: str, rsd: float) -> DataFrame:
+    """HyperLogLog estimate of distinct values of ``column`` per ``key``, with a relative error of ``rsd``.
 
-    The sketch is mergeable, so a heavy visitor is partially aggregated on
-    every task; small counts are exact.
+    A sketch starts as a short list and grows with what it has seen, so millions of small
+    groups need little memory.  Sketches merge: a large group is partially aggregated on every task.
     """
-    return (log.groupBy("by_who")
-            .agg(F.approx_count_distinct("what_page", rsd).cast("double").alias("n_pages_est")))
+    precision = math.ceil(2 * math.log2(1.04 / rsd))
+    return log.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).cast("double").alias(name))
+
+
+def approx_distinct_pages_per_user(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimate of distinct pages per visitor; small counts are exact."""
+    return _approx_distinct(log, "by_who", "what_page", "n_pages_est", rsd)
 
 
 def approx_distinct_visitors_per_page(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per page."""
-    return (log.groupBy("what_page")
-            .agg(F.approx_count_distinct("by_who", rsd).cast("double").alias("n_visitors_est")))
+    """Estimate of distinct visitors per page."""
+    return _approx_distinct(log, "what_page", "by_who", "n_visitors_est", rsd)
 
 
 def approx_visit_count_quantiles(log: DataFrame, quantiles: tuple = (0.5, 0.9, 0.99),
