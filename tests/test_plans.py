@@ -53,3 +53,9 @@ def test_sessions_keep_partitioned_windows(tables):
     plan = plan_of(sessions.user_sessions(social.unique_visits(tables["access_log"])))
     assert "SinglePartition" not in plan
     _no_python(plan)
+
+
+def test_distinct_estimates_use_sketches_that_grow(tables):
+    # Fixed-size sketches take 3 KB for every visitor and page, however few visits they have.
+    for estimate in (social.approx_distinct_pages_per_user, social.approx_distinct_visitors_per_page):
+        assert "ObjectHashAggregate" in plan_of(estimate(tables["access_log"]))
