@@ -151,3 +151,12 @@ def test_state_partitions_set_for_the_query_only(spark, run_folder):
     with open(os.path.join(checkpoint, "offsets", "0")) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
     assert access.read_access_type_counts(spark, counts).count() > 0
+
+
+@pytest.mark.parametrize("job", ["session_cells"])
+def test_what_a_stream_remembers_lies_in_files_not_in_memory(spark, run_folder, job):
+    landing, checkpoint = os.path.join(run_folder, "landing"), os.path.join(run_folder, "ck")
+    _land(spark, landing, _rows(), "chunk=0")
+    people = [spark.createDataFrame([(100, "p")], "id bigint, name string")] if job == "top_pages" else []
+    getattr(access, job)(spark, landing, *people, os.path.join(run_folder, "out"), checkpoint)
+    assert not os.path.exists(os.path.join(checkpoint, "state"))

@@ -2,20 +2,19 @@
 
 The source is a folder that keeps receiving access-log files.  Every job runs from a checkpoint folder, so it can be
 stopped and started again (or lose executors) without losing or repeating
-rows: Spark's checkpoint records which files each micro-batch read, its
-state store keeps the running aggregates, and every sink is idempotent per
-micro-batch id.
-
-Re-delivered copies of a visit share its ``access_id``.  The state store remembers
-every id that has passed, spread over the state partitions, so files may arrive in
-any order and a copy counts once however late it comes.  No watermark is used, so
-late visits always count.
-
-Aggregating jobs keep their running values in the state store and emit the
-keys a micro-batch changed (update mode) into a *changelog*: one folder per
-micro-batch, overwritten if that batch runs again.  Counts only grow, so
-the current value of a key is its largest logged count; ``read_*`` functions
-fold the changelog into the result, and ``compact_changelog`` folds it into a
+rows: Spark's checkpoint records which files each micro-batch read, and every
+output is idempotent per micro-batch id.
+
+Re-delivered copies of a visit share its ``access_id``.  Each micro-batch saves the
+visits that no earlier one brought, so files may arrive in any order and a copy
+counts once however late it comes.  Earlier visits are read back only within the
+micro-batch's range of ids: little, as ids mostly arrive in order.  No watermark is
+used, so late visits always count.  Everything remembered lies in files, so memory
+doesn't grow with the length of the log.
+
+Aggregating jobs log what each micro-batch adds to a *changelog*: one folder per
+micro-batch, overwritten if that batch runs again.  ``read_*`` functions
+add the changelog up to the result, and ``compact_changelog`` folds it into a
 snapshot that later reads start from.
 """
 
@@ -41,16 +40,25 @@ def access_log_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def unique_visit_stream(stream: DataFrame) -> DataFrame:
-    """The stream without re-delivered copies (first arrival of each ``access_id``)."""
-    return stream.dropDuplicates(["access_id"])
+def _new_visits(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The visits of a micro-batch that no earlier one brought, saved under ``path/visits``."""
+    spark, folder = batch.sparkSession, path_join(path, "visits")
+    visits = batch.dropDuplicates(["access_id"])
+    if batch_id:
+        lowest, highest = batch.agg(F.min("access_id"), F.max("access_id")).first()
+        known = spark.read.schema(schemas.ACCESS_LOG).parquet(folder).where(
+            (F.col("batch_id") < batch_id) & F.col("access_id").between(lowest, highest))
+        visits = visits.join(known.select("access_id"), "access_id", "left_anti")
+    target = path_join(folder, f"batch_id={batch_id}")
+    visits.select(schemas.ACCESS_LOG.names).write.mode("overwrite").parquet(target)
+    return spark.read.schema(schemas.ACCESS_LOG).parquet(target)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter,
            state_partitions: int | None) -> StreamingQuery:
-    """Start ``writer``; a new query's state gets ``state_partitions`` partitions.
+    """Start ``writer``; a new query's shuffles get ``state_partitions`` partitions.
 
-    Spark fixes the number of state partitions from ``spark.sql.shuffle.partitions``
+    Spark fixes that number from ``spark.sql.shuffle.partitions``
     when a query first starts (a restart keeps the checkpoint's number), and
     each query runs on its own copy of the session, so the setting is only
     changed around ``start`` and then restored.
@@ -74,7 +82,7 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = True,
     With ``once`` the query reads everything available, stops, and this call
     returns after it finished (a scheduled incremental run); otherwise it keeps
     running and the caller owns the returned query.  ``state_partitions``
-    (with ``spark``) sizes the state of a query started for the first time;
+    (with ``spark``) sizes the shuffles of a query started for the first time;
     by default the session's shuffle partition count is used.
     """
     writer = writer.option("checkpointLocation", checkpoint)
@@ -89,12 +97,16 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool = True,
     return query
 
 
-def _changelog(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch sink writing each micro-batch to ``path/batches/batch_id=<id>`` (idempotent)."""
+def _log_changes(spark: SparkSession, source: str, changelog: str, checkpoint: str,
+                 changes: Callable[[DataFrame, int], DataFrame], files_per_batch: int | None, once: bool,
+                 state_partitions: int | None) -> StreamingQuery:
+    """Write ``changes(new visits, batch id)`` of each micro-batch to ``changelog/batches/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(_batch_path(path, batch_id))
-    return write
+        out = changes(_new_visits(batch, batch_id, changelog), batch_id)
+        out.write.mode("overwrite").parquet(_batch_path(changelog, batch_id))
+
+    writer = access_log_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
+    return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def _batch_path(path: str, batch_id: int) -> str:
@@ -106,14 +118,14 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
                   if name.startswith("batch_id="))
 
 
-# How each changelog folds: key columns and the merge of logged values.
-# Counts and time bounds only grow (or shrink, for a minimum), so folding is
-# idempotent and may be applied to already folded rows again.
+# How each changelog folds: key columns and the merge of logged values.  Folded rows
+# merge with later ones in the same way.
 FOLDS = {
-    "page_window_counts": (["window_start", "what_page"], lambda: [F.max("n").alias("n")]),
-    "access_type_counts": (["access_type"], lambda: [F.max("n").alias("n")]),
+    "page_window_counts": (["window_start", "what_page"], lambda: [F.sum("n").alias("n")]),
+    "page_counts": (["what_page"], lambda: [F.sum("n").alias("n")]),
+    "access_type_counts": (["access_type"], lambda: [F.sum("n").alias("n")]),
     "session_cells": (["by_who", "cell"], lambda: [F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                                                   F.max("n").alias("n")]),
+                                                   F.sum("n").alias("n")]),
 }
 
 
@@ -162,20 +174,21 @@ def compact_changelog(spark: SparkSession, path: str, kind: str) -> int | None:
 def dedup_access(spark: SparkSession, source: str, table: str, checkpoint: str,
                  files_per_batch: int | None = None, once: bool = True,
                  state_partitions: int | None = None) -> StreamingQuery:
-    """Append every visit once to the Parquet table ``table``.
+    """Append every visit once to the Parquet table ``table``, one folder per micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _new_visits(batch, batch_id, table)
 
-    The file sink commits each micro-batch through its metadata log, so the
-    table never shows a partly written batch nor a batch twice.
-    """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
-    writer = (visits.writeStream.format("parquet").option("path", table)
-              .outputMode("append"))
+    writer = access_log_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
     return run_stream(writer, checkpoint, once, spark, state_partitions)
 
 
 def read_dedup_access(spark: SparkSession, table: str) -> DataFrame:
-    """The visit table written by ``dedup_access``."""
-    return spark.read.schema(schemas.ACCESS_LOG).parquet(table)
+    """The visit table written by ``dedup_access``, without a micro-batch that is still being written."""
+    folder = path_join(table, "visits")
+    done = [int(name.split("=", 1)[1]) for name in list_dir(spark, folder)
+            if name.startswith("batch_id=") and path_exists(spark, path_join(folder, name, "_SUCCESS"))]
+    return (spark.read.schema(schemas.ACCESS_LOG).parquet(folder).where(F.col("batch_id").isin(done))
+            .select(schemas.ACCESS_LOG.names))
 
 
 # -- counts per tumbling window of access time ------------------------------------
@@ -186,15 +199,13 @@ def page_window_counts(spark: SparkSession, source: str, changelog: str, checkpo
                        state_partitions: int | None = None) -> StreamingQuery:
     """Visits per ``(window_start, what_page)``, ``window_start`` a multiple of ``width``.
 
-    No watermark on access time: a window stays open for late visits, so
-    the state holds one count per occupied window and page.
+    No watermark on access time: a window stays open for late visits.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
-    counts = (visits.groupBy(floor_to(F.col("access_time"), width).alias("window_start"),
-                             "what_page")
-              .agg(F.count(F.lit(1)).alias("n")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once, spark, state_partitions)
+    def changes(visits: DataFrame, _: int) -> DataFrame:
+        return (visits.groupBy(floor_to(F.col("access_time"), width).alias("window_start"), "what_page")
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    return _log_changes(spark, source, changelog, checkpoint, changes, files_per_batch, once, state_partitions)
 
 
 def read_page_window_counts(spark: SparkSession, changelog: str) -> DataFrame:
@@ -208,11 +219,11 @@ def access_type_counts(spark: SparkSession, source: str, changelog: str, checkpo
                        files_per_batch: int | None = None, once: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Running visits per trimmed, lower-cased access type (NULL its own group)."""
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
-    counts = (visits.groupBy(normalise_access_type(F.col("access_type")).alias("access_type"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once, spark, state_partitions)
+    def changes(visits: DataFrame, _: int) -> DataFrame:
+        return (visits.groupBy(normalise_access_type(F.col("access_type")).alias("access_type"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    return _log_changes(spark, source, changelog, checkpoint, changes, files_per_batch, once, state_partitions)
 
 
 def read_access_type_counts(spark: SparkSession, changelog: str) -> DataFrame:
@@ -228,16 +239,15 @@ def session_cells(spark: SparkSession, source: str, changelog: str, checkpoint:
                   state_partitions: int | None = None) -> StreamingQuery:
     """Keep each visitor's visits folded into ``gap``-wide time cells.
 
-    A late visit only widens or adds one cell, so the state stays one row per
-    occupied cell however visits arrive; ``read_user_sessions`` chains the
-    cells into sessions.
+    A late visit only widens or adds one cell, however visits arrive;
+    ``read_user_sessions`` chains the cells into sessions.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
-    cells = (visits.groupBy("by_who", floor_to(F.col("access_time"), gap).alias("cell"))
-             .agg(F.min("access_time").alias("lo"), F.max("access_time").alias("hi"),
-                  F.count(F.lit(1)).alias("n")))
-    writer = cells.writeStream.outputMode("update").foreachBatch(_changelog(changelog))
-    return run_stream(writer, checkpoint, once, spark, state_partitions)
+    def changes(visits: DataFrame, _: int) -> DataFrame:
+        return (visits.groupBy("by_who", floor_to(F.col("access_time"), gap).alias("cell"))
+                .agg(F.min("access_time").alias("lo"), F.max("access_time").alias("hi"),
+                     F.count(F.lit(1)).alias("n")))
+
+    return _log_changes(spark, source, changelog, checkpoint, changes, files_per_batch, once, state_partitions)
 
 
 def read_user_sessions(spark: SparkSession, changelog: str, gap: int = 1000) -> DataFrame:
@@ -247,57 +257,32 @@ def read_user_sessions(spark: SparkSession, changelog: str, gap: int = 1000) ->
 
 # -- running top pages ------------------------------------------------------------
 
-def _top_candidates(profiles: DataFrame, changed: DataFrame, previous: DataFrame,
-                    k: int) -> DataFrame:
-    """New top ``k`` from the previous top ``k`` and the pages whose count grew.
-
-    Counts never fall, so a page outside the previous top that did not
-    change this batch still trails the ``k`` pages that were ahead of it:
-    the new top lies within ``previous ∪ changed``.  Pages without a profile
-    drop out in the join.
-    """
-    grown = (changed.join(profiles.select("id", "name"), changed["what_page"] == profiles["id"])
-             .select("id", "name", F.col("n").alias("n_accesses")))
-    merged = (previous.select("id", "name", "n_accesses").unionByName(grown)
-              .groupBy("id", "name").agg(F.max("n_accesses").alias("n_accesses")))
-    return merged.orderBy(F.desc("n_accesses"), F.asc("id")).limit(k)
-
-
 def top_pages(spark: SparkSession, source: str, profiles: DataFrame, changelog: str,
               checkpoint: str, k: int = 10,
               files_per_batch: int | None = None, once: bool = True,
               state_partitions: int | None = None) -> StreamingQuery:
     """Keep the ``k`` most visited profile pages current as visits stream in.
 
-    The state store holds one count per page; each micro-batch merges the
-    pages it changed into the previous top ``k`` (at most ``k`` rows) and logs
-    the new top under its batch id.  Before any visit the top is the ``k``
-    smallest profile ids with count 0.
+    Each micro-batch logs the visits it adds per page under ``changelog/pages`` (see
+    ``compact_changelog``, kind ``page_counts``) and the new top under its batch id.
+    Pages without a profile drop out; profiles without visits count 0.
     """
-    visits = unique_visit_stream(access_log_stream(spark, source, files_per_batch))
-    counts = visits.groupBy("what_page").agg(F.count(F.lit(1)).alias("n"))
-    people = profiles.select("id", "name")
-    initial = (people.orderBy("id").limit(k)
-               .select("id", "name", F.lit(0).cast("bigint").alias("n_accesses")))
-
-    def step(changed: DataFrame, batch_id: int) -> DataFrame:
-        # Micro-batch ids are consecutive, so the previous top is normally at
-        # batch_id - 1; listing the changelog is only the fallback.
-        before = _batch_path(changelog, batch_id - 1)
-        if batch_id > 0 and path_exists(spark, path_join(before, "_SUCCESS")):
-            previous = spark.read.parquet(before)
-        else:
-            previous = _latest_top(spark, changelog, before=batch_id)
-        if previous is None:
-            previous = initial
-        return _top_candidates(people, changed, previous, k)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog(changelog, step))
-    return run_stream(writer, checkpoint, once, spark, state_partitions)
+    people, pages = profiles.select("id", "name"), path_join(changelog, "pages")
+    unvisited = people.orderBy("id").limit(k).select("id", "name", F.lit(0).cast("bigint").alias("n"))
+
+    def changes(visits: DataFrame, batch_id: int) -> DataFrame:
+        added = visits.groupBy("what_page").agg(F.count(F.lit(1)).alias("n"))
+        added.write.mode("overwrite").parquet(_batch_path(pages, batch_id))
+        counts = _fold(spark, pages, "page_counts", batch_id)
+        visited = people.join(counts, F.col("id") == F.col("what_page")).select("id", "name", "n")
+        return (visited.union(unvisited).groupBy("id", "name").agg(F.max("n").alias("n_accesses"))
+                .orderBy(F.desc("n_accesses"), F.asc("id")).limit(k))
+
+    return _log_changes(spark, source, changelog, checkpoint, changes, files_per_batch, once, state_partitions)
 
 
-def _latest_top(spark: SparkSession, changelog: str, before: int | None = None) -> DataFrame | None:
-    ids = [i for i in _batch_ids(spark, changelog) if before is None or i < before]
+def _latest_top(spark: SparkSession, changelog: str) -> DataFrame | None:
+    ids = _batch_ids(spark, changelog)
     if not ids:
         return None
     return spark.read.parquet(_batch_path(changelog, max(ids)))
