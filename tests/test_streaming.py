@@ -153,7 +153,7 @@ def test_state_partitions_set_for_the_query_only(spark, run_folder):
     assert access.read_access_type_counts(spark, counts).count() > 0
 
 
-@pytest.mark.parametrize("job", ["session_cells", "page_window_counts", "top_pages", "dedup_access"])
+@pytest.mark.parametrize("job", ["session_cells", "page_window_counts", "top_pages", "dedup_access", "access_type_counts"])
 def test_what_a_stream_remembers_lies_in_files_not_in_memory(spark, run_folder, job):
     landing, checkpoint = os.path.join(run_folder, "landing"), os.path.join(run_folder, "ck")
     _land(spark, landing, _rows(), "chunk=0")
