@@ -250,13 +250,13 @@ def run_access_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_distinct_pages_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct pages per visitor (HyperLogLog++)."""
+    """Estimated distinct pages per visitor (HyperLogLog)."""
     (log,) = load(spark, folder, "access_log")
     return social.approx_distinct_pages_per_user(log)
 
 
 def run_approx_distinct_visitors_per_page(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct visitors per page (HyperLogLog++)."""
+    """Estimated distinct visitors per page (HyperLogLog)."""
     (log,) = load(spark, folder, "access_log")
     return social.approx_distinct_visitors_per_page(log)
 
