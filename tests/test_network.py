@@ -6,11 +6,13 @@ from collections import defaultdict
 
 import pytest
 
+from weft.operators import network
 from weft.operators.density import hotspot_regions
 from weft.operators.documents import documents_from_tables, relational_tables
 from weft.operators.network import degrees_of_separation, friend_communities, influence_scores, page_transitions
 from weft.operators.spatial import covered_cells, grid_join_counts
 from weft.schemas import RAW_PEOPLE
+from weft.sources.writers import save
 
 FRIENDS = [(i, i + 1) for i in range(10, 40)] + [(50, 51), (52, 51), (51, 50), (7, 7), (50, 51), (99, 10)]
 PEOPLE = [7, 8, 10, 50]
@@ -99,3 +101,24 @@ def test_separation_counts_pairs_by_distance(spark):
         want.append(sum(len(reached) - 1 for reached in near.values()) / 2)
     got = {r["hops"]: r["n_pairs_est"] for r in degrees_of_separation(*_tables(spark)).collect()}
     assert got == pytest.approx(dict(enumerate(want, 1)), rel=0.02)
+
+
+def test_separation_around_a_popular_person(spark, monkeypatch):
+    # A ring in which nobody stands out, and one person who lists every tenth of it.
+    ring, hops = 2500, 4
+    friends = [(i, i % ring + 1) for i in range(1, ring + 1)] + [(0, i) for i in range(10, ring + 1, 10)]
+    near = {i: {i} for i in range(ring + 1)}
+    beside = {i: {j for pair in friends if i in pair for j in pair} for i in near}
+    want = []
+    for _ in range(hops):
+        near = {i: set().union(*(near[j] for j in beside[i])) for i in near}
+        want.append(sum(len(reached) - 1 for reached in near.values()) / 2)
+    saved = []
+    monkeypatch.setattr(network, "save", lambda df, job: saved.append((job, save(df, job))) or saved[-1][1])
+    people = spark.createDataFrame([(i,) for i in near], "id long")
+    # Two people apart from the others: after one hop they have nothing new to pass on.
+    table = spark.createDataFrame([*friends, (9001, 9002)], "person_id long, friend_id long")
+    got = [r["n_pairs_est"] for r in network.degrees_of_separation(people, table, hops).orderBy("hops").collect()]
+    assert got == pytest.approx([n + 1 for n in want], rel=0.1)
+    last = [df for job, df in saved if job == "reach"][-1]
+    assert {r["grown"] for r in last.where("id > 9000").collect()} == {False}
