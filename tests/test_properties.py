@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import clustering, density, hierarchy, social, spatial
 from weft.sources.tables import read_table
+from weft.sources.writers import write_table
 
 
 def _brute_join(points, rects):
@@ -49,6 +50,19 @@ def test_spatial_join_matches_brute_force(spark, points, boxes, cell):
     assert got == _brute_join(points, rects)
 
 
+def test_spatial_join_pairs_take_little_space(spark, tmp_path):
+    # Made-up points in random order under large rectangles: a million pairs.
+    rng = np.random.default_rng(3)
+    pts = spark.createDataFrame(rng.integers(0, 1000, (20_000, 2)).tolist(), "x bigint, y bigint")
+    corners = rng.integers(0, 500, (200, 2)).tolist()
+    rs = spark.createDataFrame([(f"r{i}", x, y, x + 500, y + 500) for i, (x, y) in enumerate(corners)],
+                               "rect_id string, x1 bigint, y1 bigint, x2 bigint, y2 bigint")
+    pairs = write_table(spatial.spatial_join(pts, rs), str(tmp_path / "pairs"))
+    counts = spatial.rect_point_counts(pts, rs).agg(F.sum("n_points")).first()[0]
+    assert pairs.count() == counts > 900_000
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1.5 * counts
+
+
 def test_cell_counts_add_up(spark, odd_dir):
     points = read_table(spark, odd_dir, "points")
     counts = density.cell_counts(points)
